@@ -337,3 +337,25 @@ def row_limit_flags(spark: SparkSession, base: str, rvp_scope: str | None = None
         "rep",
     )
     return m.unionByName(r)
+
+
+# ------------------------------------------------------------------ incoming workbooks
+
+
+def extract_workbook_scan(spark: SparkSession, base: str) -> DataFrame:
+    from marginlens.sources import extracts
+
+    return extracts.workbook_scan(tables.extract_files(spark, base))
+
+
+def extract_landing(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Land the inbox workbooks under out_dir (default: keyed by the input folder) and return file outcomes."""
+    import hashlib
+
+    from marginlens.operators.ordering import shared_folder
+    from marginlens.sources import extracts
+
+    out = out_dir or shared_folder(spark, "extract_landing/" + hashlib.sha1(base.encode()).hexdigest()[:16])
+    files = tables.extract_files(spark, base)
+    extracts.land_files(files, out)
+    return extracts.landing_status(spark, out, files)
