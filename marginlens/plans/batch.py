@@ -359,3 +359,30 @@ def extract_landing(spark: SparkSession, base: str, out_dir: str | None = None)
     files = tables.extract_files(spark, base)
     extracts.land_files(files, out)
     return extracts.landing_status(spark, out, files)
+
+
+# ------------------------------------------------------------------ approximate reports and labels
+
+
+def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    from marginlens.operators import sketches
+
+    return sketches.approx_distinct_customers(report(spark, base))
+
+
+def approx_margin_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from marginlens.operators import sketches
+
+    return sketches.approx_margin_quantiles(report(spark, base))
+
+
+def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
+    from marginlens.operators import sketches
+
+    return sketches.approx_top_items(report(spark, base))
+
+
+def category_label_model(spark: SparkSession, base: str) -> DataFrame:
+    from marginlens.operators import labels
+
+    return labels.category_label_model(current(spark, base))
