@@ -6,9 +6,8 @@ folder, which supersedes the older file; lines sent after the extract arrive in
 a '_late.xlsx' file and are always kept.
 
 Supersession is decided on the file list (one row per file, a tiny fraction of
-the lines), then applied to the lines with a semi-join that adaptive execution
-turns into a broadcast when the file list is small and a sort-merge join when it
-is not.
+the lines), then applied to the lines with a semi-join; the file list is
+broadcast after a bounded size check, so the lines are not shuffled by file.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
+
 VERSION_PATTERN = r"_v([0-9]+)\.xlsx$"
 LATE_PATTERN = r"_late\.xlsx$"
 
@@ -49,7 +50,7 @@ def extract_files_status(lines: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of files that are not superseded, one row per line_id."""
-    live = extract_files_status(lines).where(~F.col("superseded")).select("source_file")
+    live = broadcast_if_small(extract_files_status(lines).where(~F.col("superseded")).select("source_file"))
     kept = lines.join(live, "source_file", "left_semi")
     return kept.dropDuplicates(["line_id"]).select(*lines.columns)
 

@@ -87,3 +87,14 @@ def with_positions(
     )
     position = (F.col("_offset") + F.col(_SEQ) - F.col("_first") + 1).cast("int")
     return joined.withColumn(out_col, position).drop(_SEQ, _PIECE, "_offset", "_first")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once as a reliable checkpoint and read it back, cutting its lineage.
+
+    Used where one table feeds many outputs of a job (the cleaned lines of a
+    monthly run), so it is computed once instead of once per output, and lost
+    executors do not force its recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

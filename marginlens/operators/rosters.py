@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.names import first_name
+from marginlens.operators.joins import broadcast_if_small
 
 MANAGER = ("manager_email", "manager_name")
 REP = ("sales_rep_email", "sales_rep_name")
@@ -134,12 +135,12 @@ def manager_book(report: DataFrame, eligible: DataFrame) -> DataFrame:
     """Report lines fanned out to every eligible manager whose name they carry.
 
     Lines are selected by manager name (so two emails sharing a name each get
-    both sets of lines). The roster side is one row per manager and month;
-    adaptive execution broadcasts it when small, which also keeps a manager
-    with a large share of the lines from skewing the join.
+    both sets of lines). The roster side is one row per manager and month and
+    is broadcast after a size check, which keeps a manager with a large share
+    of the lines from skewing a shuffled join.
     """
-    roster = eligible.select(
-        "extract_month", "manager_name", F.col("manager_email").alias("_roster_email")
+    roster = broadcast_if_small(
+        eligible.select("extract_month", "manager_name", F.col("manager_email").alias("_roster_email"))
     )
     return (
         report.join(roster, ["extract_month", "manager_name"])
@@ -157,7 +158,7 @@ def manager_lines(report: DataFrame, eligible: DataFrame) -> DataFrame:
 
 def rep_book(report: DataFrame, eligible: DataFrame) -> DataFrame:
     """Report lines of eligible reps, matched on the roster email exactly."""
-    roster = eligible.select("extract_month", "sales_rep_email")
+    roster = broadcast_if_small(eligible.select("extract_month", "sales_rep_email"))
     return report.join(roster, ["extract_month", "sales_rep_email"], "left_semi")
 
 

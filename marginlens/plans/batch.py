@@ -37,11 +37,21 @@ def eligible_rep_roster(spark: SparkSession, base: str, rvp_scope: str | None =
 
 
 def manager_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    return rosters.manager_book(report(spark, base, rvp_scope), eligible_manager_roster(spark, base, rvp_scope))
+    """Report lines fanned out to eligible managers; the cleaned lines are materialised once for both sides."""
+    from marginlens.operators.ordering import materialize
+
+    lines_ = materialize(report(spark, base, rvp_scope))
+    roster = rosters.eligible_managers(rosters.manager_roster(lines_), tables.exclusion_list(spark, base))
+    return rosters.manager_book(lines_, roster)
 
 
 def rep_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    return rosters.rep_book(report(spark, base, rvp_scope), eligible_rep_roster(spark, base, rvp_scope))
+    """Report lines of eligible reps; the cleaned lines are materialised once for both sides."""
+    from marginlens.operators.ordering import materialize
+
+    lines_ = materialize(report(spark, base, rvp_scope))
+    roster = rosters.eligible_reps(rosters.rep_roster(lines_), tables.exclusion_list(spark, base))
+    return rosters.rep_book(lines_, roster)
 
 
 # ------------------------------------------------------------------ files and lines

@@ -13,120 +13,134 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import cleaning, details, messages, outbox, rosters, summaries, workbooks
-from marginlens.operators.ordering import shared_folder
+from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.plans import batch
 from marginlens.sources import tables
 
 
-def _manager_parts(spark: SparkSession, base: str, rvp_scope: str | None):
-    rep = batch.report(spark, base, rvp_scope)
-    eligible = rosters.eligible_managers(rosters.manager_roster(rep), tables.exclusion_list(spark, base))
-    return rep, eligible
-
-
-def _rep_parts(spark: SparkSession, base: str, rvp_scope: str | None):
-    rep = batch.report(spark, base, rvp_scope)
-    eligible = rosters.eligible_reps(rosters.rep_roster(rep), tables.exclusion_list(spark, base))
-    return rep, eligible
+class _Parts:
+    """The shared inputs of a report job: cleaned lines (materialised once) and eligible rosters."""
+
+    def __init__(self, spark: SparkSession, base: str, rvp_scope: str | None, materialized: bool = True):
+        self.spark = spark
+        report = batch.report(spark, base, rvp_scope)
+        self.report = materialize(report) if materialized else report
+        exclusions = tables.exclusion_list(spark, base)
+        self.managers = rosters.eligible_managers(rosters.manager_roster(self.report), exclusions)
+        self.reps = rosters.eligible_reps(rosters.rep_roster(self.report), exclusions)
+
+    def manager_book(self) -> DataFrame:
+        return rosters.manager_book(self.report, self.managers)
+
+    def rep_book(self) -> DataFrame:
+        return rosters.rep_book(self.report, self.reps)
+
+    def manager_bodies(self, template=None) -> DataFrame:
+        tables_html = messages.manager_summary_html(
+            self.managers, summaries.manager_email_summary(self.report, self.managers)
+        )
+        return messages.message_bodies(
+            self.managers, "manager_email", "manager_name", tables_html, "manager",
+            template or messages.MessageTemplate(),
+        )
+
+    def rep_bodies(self, template=None) -> DataFrame:
+        tables_html = messages.rep_summary_html(self.reps, summaries.rep_category_summary(self.report, self.reps))
+        return messages.message_bodies(
+            self.reps, "sales_rep_email", "sales_rep_name", tables_html, "rep", template or messages.MessageTemplate()
+        )
+
+    def manager_outbox(self, redirect_to: str | None = None) -> DataFrame:
+        limits = details.row_limit_check(
+            self.managers, "manager_email", self.manager_book().where(cleaning.is_report_category()), "manager"
+        )
+        return outbox.manager_outbox(
+            self.managers, rosters.ambiguous_manager_names(self.managers), limits, self.manager_bodies(), redirect_to
+        )
+
+    def rep_outbox(self, redirect_to: str | None = None) -> DataFrame:
+        limits = details.row_limit_check(
+            self.reps, "sales_rep_email", self.rep_book().where(cleaning.is_report_category()), "rep"
+        )
+        return outbox.rep_outbox(self.reps, limits, self.rep_bodies(), redirect_to)
+
+    def manager_workbooks(self, box: DataFrame) -> DataFrame:
+        ready = box.where(F.col("status") == "ready")
+        summary = summaries.manager_summary_totals(summaries.manager_summary(self.report, self.managers))
+        detail = details.manager_detail(self.manager_book().join(ready.select("extract_month", "manager_email"), ["extract_month", "manager_email"], "left_semi"))
+        rows = materialize(details.sheet_rows(ready, "manager_email", detail, "sales_rep_name", summary))
+        widths = details.column_widths(rows, "manager_email", "manager")
+        layout = details.sheet_layout(widths, rows, "manager_email")
+        books = workbooks.build_workbooks(rows, layout, ready, "manager_email", details.MANAGER_SHEETS)
+        return ready.select("extract_month", "manager_email", "file_name").join(
+            books, ["extract_month", "manager_email"]
+        ).select(
+            "extract_month",
+            "manager_email",
+            "file_name",
+            F.array(*[F.lit(s) for s in details.MANAGER_SHEETS]).alias("sheets"),
+            "content",
+        )
+
+    def rep_workbooks(self, box: DataFrame) -> DataFrame:
+        ready = box.where(F.col("status") == "ready")
+        detail = details.rep_detail(self.rep_book().join(ready.select("extract_month", "sales_rep_email"), ["extract_month", "sales_rep_email"], "left_semi"))
+        rows = materialize(details.sheet_rows(ready, "sales_rep_email", detail, "category"))
+        widths = details.column_widths(rows, "sales_rep_email", "rep")
+        layout = details.sheet_layout(widths, rows, "sales_rep_email")
+        books = workbooks.build_workbooks(rows, layout, ready, "sales_rep_email", details.REP_SHEETS)
+        return ready.select("extract_month", "sales_rep_email", "file_name").join(
+            books, ["extract_month", "sales_rep_email"]
+        ).select(
+            "extract_month",
+            "sales_rep_email",
+            "file_name",
+            F.array(*[F.lit(s) for s in details.REP_SHEETS]).alias("sheets"),
+            "content",
+        )
 
 
 def summary_html(spark: SparkSession, base: str) -> DataFrame:
-    rep, managers = _manager_parts(spark, base, None)
-    reps = rosters.eligible_reps(rosters.rep_roster(rep), tables.exclusion_list(spark, base))
+    p = _Parts(spark, base, None, materialized=False)
     return messages.summary_html(
-        managers,
-        summaries.manager_email_summary(rep, managers),
-        reps,
-        summaries.rep_category_summary(rep, reps),
+        p.managers,
+        summaries.manager_email_summary(p.report, p.managers),
+        p.reps,
+        summaries.rep_category_summary(p.report, p.reps),
     )
 
 
 def item_summary_html(spark: SparkSession, base: str) -> DataFrame:
-    rep, reps = _rep_parts(spark, base, None)
-    return messages.item_summary_html(reps, summaries.rep_item_summary(rep, reps))
-
-
-def manager_bodies(spark: SparkSession, base: str, rvp_scope: str | None = None, template=None) -> DataFrame:
-    rep, managers = _manager_parts(spark, base, rvp_scope)
-    tables_html = messages.manager_summary_html(managers, summaries.manager_email_summary(rep, managers))
-    return messages.message_bodies(
-        managers, "manager_email", "manager_name", tables_html, "manager", template or messages.MessageTemplate()
-    )
-
-
-def rep_bodies(spark: SparkSession, base: str, rvp_scope: str | None = None, template=None) -> DataFrame:
-    rep, reps = _rep_parts(spark, base, rvp_scope)
-    tables_html = messages.rep_summary_html(reps, summaries.rep_category_summary(rep, reps))
-    return messages.message_bodies(
-        reps, "sales_rep_email", "sales_rep_name", tables_html, "rep", template or messages.MessageTemplate()
-    )
+    p = _Parts(spark, base, None, materialized=False)
+    return messages.item_summary_html(p.reps, summaries.rep_item_summary(p.report, p.reps))
 
 
 def message_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Every eligible manager's and rep's message body for every month."""
-    return manager_bodies(spark, base).unionByName(rep_bodies(spark, base))
+    p = _Parts(spark, base, None)
+    return p.manager_bodies().unionByName(p.rep_bodies())
 
 
 def manager_outbox(
     spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None
 ) -> DataFrame:
-    rep, managers = _manager_parts(spark, base, rvp_scope)
-    limits = details.row_limit_check(
-        managers,
-        "manager_email",
-        rosters.manager_book(rep, managers).where(cleaning.is_report_category()),
-        "manager",
-    )
-    return outbox.manager_outbox(
-        managers,
-        rosters.ambiguous_manager_names(managers),
-        limits,
-        manager_bodies(spark, base, rvp_scope),
-        redirect_to,
-    )
+    return _Parts(spark, base, rvp_scope).manager_outbox(redirect_to)
 
 
 def rep_outbox(spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None) -> DataFrame:
-    rep, reps = _rep_parts(spark, base, rvp_scope)
-    limits = details.row_limit_check(
-        reps, "sales_rep_email", rosters.rep_book(rep, reps).where(cleaning.is_report_category()), "rep"
-    )
-    return outbox.rep_outbox(reps, limits, rep_bodies(spark, base, rvp_scope), redirect_to)
+    return _Parts(spark, base, rvp_scope).rep_outbox(redirect_to)
 
 
 def manager_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per manager whose outbox status is 'ready'."""
-    box = manager_outbox(spark, base, rvp_scope).where(F.col("status") == "ready")
-    rows = batch.manager_sheet_rows(spark, base, rvp_scope)
-    widths = details.column_widths(rows, "manager_email", "manager")
-    layout = details.sheet_layout(widths, rows, "manager_email")
-    books = workbooks.build_workbooks(rows, layout, box, "manager_email", details.MANAGER_SHEETS)
-    return box.select("extract_month", "manager_email", "file_name").join(
-        books, ["extract_month", "manager_email"]
-    ).select(
-        "extract_month",
-        "manager_email",
-        "file_name",
-        F.array(*[F.lit(s) for s in details.MANAGER_SHEETS]).alias("sheets"),
-        "content",
-    )
+    p = _Parts(spark, base, rvp_scope)
+    return p.manager_workbooks(p.manager_outbox())
 
 
 def rep_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    box = rep_outbox(spark, base, rvp_scope).where(F.col("status") == "ready")
-    rows = batch.rep_sheet_rows(spark, base, rvp_scope)
-    widths = details.column_widths(rows, "sales_rep_email", "rep")
-    layout = details.sheet_layout(widths, rows, "sales_rep_email")
-    books = workbooks.build_workbooks(rows, layout, box, "sales_rep_email", details.REP_SHEETS)
-    return box.select("extract_month", "sales_rep_email", "file_name").join(
-        books, ["extract_month", "sales_rep_email"]
-    ).select(
-        "extract_month",
-        "sales_rep_email",
-        "file_name",
-        F.array(*[F.lit(s) for s in details.REP_SHEETS]).alias("sheets"),
-        "content",
-    )
+    """One workbook per rep whose outbox status is 'ready'."""
+    p = _Parts(spark, base, rvp_scope)
+    return p.rep_workbooks(p.rep_outbox())
 
 
 # ------------------------------------------------------------------ delivery log
@@ -141,7 +155,8 @@ def send_failure_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outbox_resume(spark: SparkSession, base: str) -> DataFrame:
-    return outbox.outbox_resume(manager_outbox(spark, base), rep_outbox(spark, base), tables.send_attempts(spark, base))
+    p = _Parts(spark, base, None)
+    return outbox.outbox_resume(p.manager_outbox(), p.rep_outbox(), tables.send_attempts(spark, base))
 
 
 # ------------------------------------------------------------------ monthly runs
@@ -171,10 +186,12 @@ def manager_report_run(
     each partitioned by extract_month. Writing a month again replaces it.
     """
     out = out_dir or shared_folder(spark, "manager_report_run")
-    current = batch.current(spark, base)
+    current = materialize(batch.current(spark, base))
     _write_by_month(cleaning.cleaning_audit(current, rvp_scope), os.path.join(out, "cleaning_audit"))
-    _write_by_month(manager_workbooks(spark, base, rvp_scope), os.path.join(out, "manager_workbooks"))
-    _write_by_month(manager_outbox(spark, base, rvp_scope, redirect_to), os.path.join(out, "manager_outbox"))
+    p = _Parts(spark, base, rvp_scope)
+    box = materialize(p.manager_outbox(redirect_to))
+    _write_by_month(p.manager_workbooks(box), os.path.join(out, "manager_workbooks"))
+    _write_by_month(box, os.path.join(out, "manager_outbox"))
 
     months = current.groupBy("extract_month").agg(F.count(F.lit(1)).alias("lines_read"))
     kept = (
@@ -206,9 +223,11 @@ def rep_report_run(
 ) -> DataFrame:
     """The monthly rep run: workbooks and outbox written per month, plus per-month counts."""
     out = out_dir or shared_folder(spark, "rep_report_run")
-    current = batch.current(spark, base)
-    _write_by_month(rep_workbooks(spark, base, rvp_scope), os.path.join(out, "rep_workbooks"))
-    _write_by_month(rep_outbox(spark, base, rvp_scope, redirect_to), os.path.join(out, "rep_outbox"))
+    current = materialize(batch.current(spark, base))
+    p = _Parts(spark, base, rvp_scope)
+    box = materialize(p.rep_outbox(redirect_to))
+    _write_by_month(p.rep_workbooks(box), os.path.join(out, "rep_workbooks"))
+    _write_by_month(box, os.path.join(out, "rep_outbox"))
     months = current.select("extract_month").distinct()
     kept = (
         cleaning.report_lines(current, rvp_scope)
