@@ -309,8 +309,11 @@ def rep_sheet_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _widths(spark: SparkSession, base: str):
-    m_rows = manager_sheet_rows(spark, base)
-    r_rows = rep_sheet_rows(spark, base)
+    """Widths of every sheet; the sheet rows are materialised once since widths and layout both read them."""
+    from marginlens.operators.ordering import materialize
+
+    m_rows = materialize(manager_sheet_rows(spark, base))
+    r_rows = materialize(rep_sheet_rows(spark, base))
     m = details.column_widths(m_rows, "manager_email", "manager")
     r = details.column_widths(r_rows, "sales_rep_email", "rep")
     return m, r, m_rows, r_rows
