@@ -50,22 +50,32 @@ class _Parts:
             self.reps, "sales_rep_email", "sales_rep_name", tables_html, "rep", template or messages.MessageTemplate()
         )
 
-    def manager_outbox(self, redirect_to: str | None = None) -> DataFrame:
+    def _no_bodies(self) -> DataFrame:
+        return self.spark.createDataFrame(
+            [], "extract_month date, recipient_kind string, recipient string, name string, body_html string"
+        )
+
+    def manager_outbox(self, redirect_to: str | None = None, with_bodies: bool = True) -> DataFrame:
+        """The manager outbox; without bodies it still carries status and attachment names."""
         limits = details.row_limit_check(
             self.managers, "manager_email", self.manager_book().where(cleaning.is_report_category()), "manager"
         )
+        bodies = self.manager_bodies() if with_bodies else self._no_bodies()
         return outbox.manager_outbox(
-            self.managers, rosters.ambiguous_manager_names(self.managers), limits, self.manager_bodies(), redirect_to
+            self.managers, rosters.ambiguous_manager_names(self.managers), limits, bodies, redirect_to
         )
 
-    def rep_outbox(self, redirect_to: str | None = None) -> DataFrame:
+    def rep_outbox(self, redirect_to: str | None = None, with_bodies: bool = True) -> DataFrame:
         limits = details.row_limit_check(
             self.reps, "sales_rep_email", self.rep_book().where(cleaning.is_report_category()), "rep"
         )
-        return outbox.rep_outbox(self.reps, limits, self.rep_bodies(), redirect_to)
+        bodies = self.rep_bodies() if with_bodies else self._no_bodies()
+        return outbox.rep_outbox(self.reps, limits, bodies, redirect_to)
 
     def manager_workbooks(self, box: DataFrame) -> DataFrame:
-        ready = box.where(F.col("status") == "ready")
+        ready = materialize(
+            box.where(F.col("status") == "ready").select("extract_month", "manager_email", "file_name")
+        )
         summary = summaries.manager_summary_totals(summaries.manager_summary(self.report, self.managers))
         detail = details.manager_detail(self.manager_book().join(ready.select("extract_month", "manager_email"), ["extract_month", "manager_email"], "left_semi"))
         rows = materialize(details.sheet_rows(ready, "manager_email", detail, "sales_rep_name", summary))
@@ -83,7 +93,9 @@ class _Parts:
         )
 
     def rep_workbooks(self, box: DataFrame) -> DataFrame:
-        ready = box.where(F.col("status") == "ready")
+        ready = materialize(
+            box.where(F.col("status") == "ready").select("extract_month", "sales_rep_email", "file_name")
+        )
         detail = details.rep_detail(self.rep_book().join(ready.select("extract_month", "sales_rep_email"), ["extract_month", "sales_rep_email"], "left_semi"))
         rows = materialize(details.sheet_rows(ready, "sales_rep_email", detail, "category"))
         widths = details.column_widths(rows, "sales_rep_email", "rep")
@@ -134,13 +146,13 @@ def rep_outbox(spark: SparkSession, base: str, rvp_scope: str | None = None, red
 def manager_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per manager whose outbox status is 'ready'."""
     p = _Parts(spark, base, rvp_scope)
-    return p.manager_workbooks(p.manager_outbox())
+    return p.manager_workbooks(p.manager_outbox(with_bodies=False))
 
 
 def rep_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per rep whose outbox status is 'ready'."""
     p = _Parts(spark, base, rvp_scope)
-    return p.rep_workbooks(p.rep_outbox())
+    return p.rep_workbooks(p.rep_outbox(with_bodies=False))
 
 
 # ------------------------------------------------------------------ delivery log
