@@ -26,6 +26,8 @@ from marginlens.sources.runtime import ship_package
 
 # Words of the sequences that a minimiser is chosen from.
 _SEED = 6
+# Characters of text that are packed together; more of them compress better.
+_PACK_CHARS = 8_000_000
 # Packed characters that one task sorts, about.
 _BUCKET_CHARS = 12_000_000
 # Documents looked at to learn which word sequences are common. This only balances the buckets.
@@ -116,8 +118,9 @@ def _packed_strings(window: int, common, buckets: int):
     """For every bucket, the distinct packed strings of many documents, with the first and last document of each."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
         for batch in batches:
-            ids, texts, parts, strings = batch["doc_id"].to_numpy(), batch["text"].tolist(), [], []
+            ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
             for low, high in chunks(texts):
                 packed = _pack(texts[low:high], window, common.value)
                 frame = pd.DataFrame({
@@ -128,24 +131,28 @@ def _packed_strings(window: int, common, buckets: int):
                 frame["last"] = frame["first"]
                 joined = "\n".join(texts[low:high])
                 frame = _merged(frame, ["bucket", "begin", "end"])
-                strings += [joined[b:e] for b, e in zip(frame["begin"], frame["end"], strict=True)]
+                frame["string"] = [joined[b:e] for b, e in zip(frame.pop("begin"), frame.pop("end"), strict=True)]
                 parts.append(frame)
-            if not parts:
-                continue
-            frame = pd.concat(parts, ignore_index=True)
-            frame["string"] = strings
-            frame = _merged(frame, ["bucket", "string"])
-            squeeze = zstandard.ZstdCompressor(level=3).compress
-            rows = []
-            for bucket, own in frame.groupby("bucket"):
-                text = own["string"].tolist()
-                numbers = np.stack([own[c].to_numpy().view(np.int64) for c in _FIELDS] + [np.fromiter(map(len, text), np.int64)])
-                rows.append((bucket, squeeze("".join(text).encode()), squeeze(numbers.tobytes())))
-            yield pd.DataFrame(rows, columns=["bucket", "text", "numbers"])
+                size += len(joined)
+                if size >= _PACK_CHARS:
+                    yield _squeezed(parts)
+                    parts, size = [], 0
+        if parts:
+            yield _squeezed(parts)
 
     return pack
 
 
+def _squeezed(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row per bucket with all its strings and their numbers, compressed."""
+    squeeze, rows = zstandard.ZstdCompressor(level=3).compress, []
+    for bucket, own in _merged(pd.concat(parts, ignore_index=True), ["bucket", "string"]).groupby("bucket"):
+        text = own["string"].tolist()
+        numbers = np.stack([own[c].to_numpy().view(np.int64) for c in _FIELDS] + [np.fromiter(map(len, text), np.int64)])
+        rows.append((bucket, squeeze("".join(text).encode()), squeeze(numbers.tobytes())))
+    return pd.DataFrame(rows, columns=["bucket", "text", "numbers"])
+
+
 def _merged(frame: pd.DataFrame, keep: list[str]) -> pd.DataFrame:
     """One row per fingerprint, with its first and last document."""
     how = dict.fromkeys(keep, "first") | {"first": "min", "last": "max"}

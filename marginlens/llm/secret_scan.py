@@ -88,14 +88,20 @@ def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, str, str,
 
 
 def learn_secrets(findings: Sequence[tuple[str, str, str, int]], recall: float = RECALL) -> tuple[ConvolutionalClassifier, float]:
-    """A network, and the highest threshold that keeps this recall on a third of the findings, which it isn't trained on."""
+    """A network and its threshold, set on a third of the findings that it isn't trained on.
+
+    The threshold lies between the score that keeps the wanted recall and the next lower one of a finding that is no secret.
+    """
     symbols = [_symbols(*f[:3]) for f in findings]
     labels = np.array([f[3] for f in findings], np.float32)
     network = ConvolutionalClassifier(RESERVED + 256, widths=(3, 5))
     aside = np.arange(len(findings)) % 3 == 2
     network.train([s for s, a in zip(symbols, aside, strict=True) if not a], labels[~aside], drop=0.1)
     logits = network.logits(*packed([s for s, a in zip(symbols, aside, strict=True) if a and len(s)], network.gap))
-    return network, float(np.quantile(logits[labels[aside] == 1], 1 - recall, method="lower"))
+    secret = labels[aside] == 1
+    keeps = np.quantile(logits[secret], 1 - recall, method="lower")
+    below = logits[~secret & (logits < keeps)]
+    return network, float((keeps + below.max()) / 2 if len(below) else keeps)
 
 
 def _patterns(text: str) -> list[tuple[int, int, int]]:
