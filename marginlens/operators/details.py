@@ -195,14 +195,18 @@ def sheet_cells(rows: DataFrame, recipient_col: str) -> DataFrame:
 # ------------------------------------------------------------ widths and layout
 
 
-def column_widths(rows: DataFrame, recipient_col: str, kind: str) -> DataFrame:
+# Columns of the widest sheet: a rep or category column and all detail columns.
+SHEET_COLUMNS = len(DETAIL_COLUMNS) + 1
+
+
+def column_widths(rows: DataFrame, recipient_col: str, kind: str, width_cols: int = SHEET_COLUMNS) -> DataFrame:
     """Width per recipient, sheet and column: longest text (header included), plus padding, capped.
 
     Aggregates max(length) of every column position in one pass over the sheet
-    rows, then unpivots, instead of exploding every cell.
+    rows, then unpivots, instead of exploding every cell. No sheet may have more
+    than width_cols columns.
     """
     keys = ["extract_month", recipient_col, "sheet_no", "sheet"]
-    width_cols = 20
     aggs = [F.max(F.length(F.try_element_at("texts", F.lit(i + 1)))).alias(f"w{i + 1}") for i in range(width_cols)]
     heads = [
         F.max(F.when(F.col("row_no") == 1, F.try_element_at("texts", F.lit(i + 1)))).alias(f"h{i + 1}") for i in range(width_cols)

@@ -2,7 +2,7 @@
 
 Lines sometimes arrive without a label. A decision tree trained with Spark ML on
 labelled lines of earlier months pre-labels them. Features are only the line's
-own normalised measures and margin gaps, the days since its last transaction,
+own normalised measures and margin gaps, the day of its last transaction,
 and its visibility, channel and product category; training and scoring are
 distributed Spark ML stages.
 """
@@ -35,7 +35,7 @@ NUMERIC_FEATURES = [
     "last_gap_to_target",
     "has_floor_opp",
     "has_target_opp",
-    "days_since_trans",
+    "trans_day",
 ]
 CATEGORICAL_FEATURES = ["item_visibility", "channel", "cat1"]
 
@@ -51,15 +51,14 @@ def label_features(current: DataFrame) -> DataFrame:
             "last_gap_to_target": F.col("last_comm_margin") - F.col("target_margin"),
             "has_floor_opp": (F.col("opp_to_floor") > 0).cast("double"),
             "has_target_opp": (F.col("opp_to_target") > 0).cast("double"),
-            "days_since_trans": F.coalesce(
-                F.datediff(F.last_day("extract_month"), F.col("last_trans_date")).cast("double"), F.lit(-1.0)
-            ),
+            # The day within the month: unlike the date, it means the same in every month.
+            "trans_day": F.coalesce(F.dayofmonth("last_trans_date").cast("double"), F.lit(-1.0)),
             **{c: F.coalesce(F.col(c), F.lit("(none)")) for c in CATEGORICAL_FEATURES},
         }
     )
 
 
-def label_pipeline(max_depth: int = 8) -> Pipeline:
+def label_pipeline(max_depth: int = 8, max_bins: int = 64) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
     ]
@@ -67,7 +66,7 @@ def label_pipeline(max_depth: int = 8) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=64, seed=7)
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=max_bins, seed=7)
     return Pipeline(stages=[*indexers, label, assembler, tree])
 
 
@@ -82,7 +81,10 @@ def category_label_model(
     labelled = F.col("category").isin(*LABELS)
     month = F.col("extract_month")
     train = feats.where(labelled & (month >= F.lit(train_from).cast("date")) & (month <= F.lit(train_to).cast("date")))
-    model = label_pipeline().fit(train)
+    train = train.select("category", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES).persist()
+    most = max(train.agg(*[F.count_distinct(c) for c in CATEGORICAL_FEATURES]).first())
+    model = label_pipeline(max_bins=max(64, most + 2)).fit(train)
+    train.unpersist()
     names = model.stages[len(CATEGORICAL_FEATURES)].labels
     to_score = feats.where(~F.coalesce(labelled, F.lit(False)) | (month >= F.lit(score_from).cast("date")))
     scored = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names).transform(

@@ -49,8 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder for job output under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
+    """A folder for job output in the shared folder that holds the session's checkpoints.
+
+    Every session with the same spark.checkpoint.dir gets the same folder, so
+    jobs resume after a restart.
+    """
+    # The session's own checkpoint folder is a new one in the shared folder each time.
+    base = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
     return os.path.join(base, "marginlens", name)
 
 

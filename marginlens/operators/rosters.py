@@ -90,8 +90,7 @@ def manager_roster_slice(report: DataFrame, start: int | None = None, end: int |
 
 
 def _excluded_values(exclusions: DataFrame, kind: str) -> DataFrame:
-    # The exclusion list is a short, hand-kept table of people; it is broadcast.
-    return F.broadcast(
+    return broadcast_if_small(
         exclusions.where(F.col("list_kind") == kind).select(F.lower(F.col("value")).alias("_excluded")).distinct()
     )
 

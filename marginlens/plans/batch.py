@@ -36,20 +36,24 @@ def eligible_rep_roster(spark: SparkSession, base: str, rvp_scope: str | None =
     return rosters.eligible_reps(roster, tables.exclusion_list(spark, base))
 
 
-def manager_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    """Report lines fanned out to eligible managers; the cleaned lines are materialised once for both sides."""
+def manager_book(spark: SparkSession, base: str, rvp_scope: str | None = None, keep_lines: bool = True) -> DataFrame:
+    """Report lines fanned out to eligible managers; keep_lines writes the cleaned lines once for both sides."""
     from marginlens.operators.ordering import materialize
 
-    lines_ = materialize(report(spark, base, rvp_scope))
+    lines_ = report(spark, base, rvp_scope)
+    if keep_lines:
+        lines_ = materialize(lines_)
     roster = rosters.eligible_managers(rosters.manager_roster(lines_), tables.exclusion_list(spark, base))
     return rosters.manager_book(lines_, roster)
 
 
-def rep_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    """Report lines of eligible reps; the cleaned lines are materialised once for both sides."""
+def rep_book(spark: SparkSession, base: str, rvp_scope: str | None = None, keep_lines: bool = True) -> DataFrame:
+    """Report lines of eligible reps; keep_lines writes the cleaned lines once for both sides."""
     from marginlens.operators.ordering import materialize
 
-    lines_ = materialize(report(spark, base, rvp_scope))
+    lines_ = report(spark, base, rvp_scope)
+    if keep_lines:
+        lines_ = materialize(lines_)
     roster = rosters.eligible_reps(rosters.rep_roster(lines_), tables.exclusion_list(spark, base))
     return rosters.rep_book(lines_, roster)
 
@@ -340,13 +344,13 @@ def row_limit_flags(spark: SparkSession, base: str, rvp_scope: str | None = None
     m = details.row_limit_check(
         eligible_manager_roster(spark, base, rvp_scope),
         "manager_email",
-        manager_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
+        manager_book(spark, base, rvp_scope, keep_lines=False).where(cleaning.is_report_category()),
         "manager",
     )
     r = details.row_limit_check(
         eligible_rep_roster(spark, base, rvp_scope),
         "sales_rep_email",
-        rep_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
+        rep_book(spark, base, rvp_scope, keep_lines=False).where(cleaning.is_report_category()),
         "rep",
     )
     return m.unionByName(r)

@@ -2,12 +2,14 @@
 
 Each job takes a SparkSession and the folder of landed tables. The monthly runs
 (`manager_report_run`, `rep_report_run`) also write their outputs under an
-output folder, month by month, replacing a month's outbox on a rerun.
+output folder, month by month; a rerun replaces the months it covers.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,21 +57,21 @@ class _Parts:
             [], "extract_month date, recipient_kind string, recipient string, name string, body_html string"
         )
 
-    def manager_outbox(self, redirect_to: str | None = None, with_bodies: bool = True) -> DataFrame:
+    def manager_outbox(self, redirect_to: str | None = None, with_bodies: bool = True, template=None) -> DataFrame:
         """The manager outbox; without bodies it still carries status and attachment names."""
         limits = details.row_limit_check(
             self.managers, "manager_email", self.manager_book().where(cleaning.is_report_category()), "manager"
         )
-        bodies = self.manager_bodies() if with_bodies else self._no_bodies()
+        bodies = self.manager_bodies(template) if with_bodies else self._no_bodies()
         return outbox.manager_outbox(
             self.managers, rosters.ambiguous_manager_names(self.managers), limits, bodies, redirect_to
         )
 
-    def rep_outbox(self, redirect_to: str | None = None, with_bodies: bool = True) -> DataFrame:
+    def rep_outbox(self, redirect_to: str | None = None, with_bodies: bool = True, template=None) -> DataFrame:
         limits = details.row_limit_check(
             self.reps, "sales_rep_email", self.rep_book().where(cleaning.is_report_category()), "rep"
         )
-        bodies = self.rep_bodies() if with_bodies else self._no_bodies()
+        bodies = self.rep_bodies(template) if with_bodies else self._no_bodies()
         return outbox.rep_outbox(self.reps, limits, bodies, redirect_to)
 
     def manager_workbooks(self, box: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ class _Parts:
             "file_name",
             F.array(*[F.lit(s) for s in details.MANAGER_SHEETS]).alias("sheets"),
             "content",
+            "error",
         )
 
     def rep_workbooks(self, box: DataFrame) -> DataFrame:
@@ -109,6 +112,7 @@ class _Parts:
             "file_name",
             F.array(*[F.lit(s) for s in details.REP_SHEETS]).alias("sheets"),
             "content",
+            "error",
         )
 
 
@@ -146,13 +150,13 @@ def rep_outbox(spark: SparkSession, base: str, rvp_scope: str | None = None, red
 def manager_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per manager whose outbox status is 'ready'."""
     p = _Parts(spark, base, rvp_scope)
-    return p.manager_workbooks(p.manager_outbox(with_bodies=False))
+    return p.manager_workbooks(p.manager_outbox(with_bodies=False)).where("content is not null").drop("error")
 
 
 def rep_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per rep whose outbox status is 'ready'."""
     p = _Parts(spark, base, rvp_scope)
-    return p.rep_workbooks(p.rep_outbox(with_bodies=False))
+    return p.rep_workbooks(p.rep_outbox(with_bodies=False)).where("content is not null").drop("error")
 
 
 # ------------------------------------------------------------------ delivery log
@@ -168,20 +172,60 @@ def send_failure_report(spark: SparkSession, base: str) -> DataFrame:
 
 def outbox_resume(spark: SparkSession, base: str) -> DataFrame:
     p = _Parts(spark, base, None)
-    return outbox.outbox_resume(p.manager_outbox(), p.rep_outbox(), tables.send_attempts(spark, base))
+    return outbox.outbox_resume(p.manager_outbox(with_bodies=False), p.rep_outbox(with_bodies=False), tables.send_attempts(spark, base))
 
 
 # ------------------------------------------------------------------ monthly runs
 
 
-def _write_by_month(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by extract month, replacing only the months present in df."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_month")
-        .parquet(path)
+class _Run:
+    """The output of one run: a folder run=<id> under each table's folder.
+
+    Nothing of earlier runs is touched. The table `months` is written last and
+    lists the months of a finished run; readers take each month from the newest
+    run that lists it, so a rerun replaces a month even where no row is left.
+    """
+
+    def __init__(self, out: str):
+        self.out = out
+        self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def path(self, table: str) -> str:
+        return f"{self.out}/{table}/run={self.id}"
+
+    def write(self, df: DataFrame, table: str) -> None:
+        df.write.partitionBy("extract_month").parquet(self.path(table))
+
+    def finish(self, months: DataFrame) -> None:
+        months.select("extract_month").distinct().coalesce(1).write.parquet(self.path("months"))
+
+
+def latest_run(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """A table of the monthly runs under out_dir, every month as its newest finished run left it."""
+    months = spark.read.schema("extract_month date, run string").parquet(f"{out_dir}/months")
+    newest = months.groupBy("extract_month").agg(F.max("run").alias("run"))
+    rows = spark.read.schema(f"{schema}, extract_month date, run string").parquet(f"{out_dir}/{table}")
+    return rows.join(newest, ["extract_month", "run"], "left_semi").drop("run")
+
+
+def _default_out(spark: SparkSession, name: str, base: str, rvp_scope: str | None) -> str:
+    return shared_folder(spark, f"{name}/{hashlib.sha1(f'{base} {rvp_scope}'.encode()).hexdigest()[:16]}")
+
+
+def _with_failures(box: DataFrame, books: DataFrame) -> DataFrame:
+    """The outbox with status 'failed' and the error where a workbook could not be written."""
+    failed = books.where("error is not null").select("extract_month", "file_name", "error")
+    joined = box.join(failed, ["extract_month", "file_name"], "left")
+    return joined.withColumn("status", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status")))
+
+
+def _month_counts(current: DataFrame, rvp_scope: str | None, counts: DataFrame, columns: list[str]) -> DataFrame:
+    months = current.groupBy("extract_month").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(cleaning.keep_condition(rvp_scope)).alias("lines_kept"),
     )
+    joined = months.join(counts, "extract_month", "left")
+    return joined.select("extract_month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in columns])
 
 
 def manager_report_run(
@@ -190,30 +234,27 @@ def manager_report_run(
     out_dir: str | None = None,
     rvp_scope: str | None = None,
     redirect_to: str | None = None,
+    template: messages.MessageTemplate | None = None,
 ) -> DataFrame:
     """The monthly manager run: audit, workbooks and outbox written per month, plus per-month counts.
 
-    Outputs go under out_dir (default: a folder under the session's shared
-    checkpoint folder): cleaning_audit/, manager_workbooks/ and manager_outbox/,
-    each partitioned by extract_month. Writing a month again replaces it.
+    Outputs go under out_dir (default: a shared folder of this input and
+    scope): the tables cleaning_audit, manager_workbooks and manager_outbox, and
+    the workbook files by month. Read them with `latest_run`: a rerun replaces
+    the months it covers. A manager whose workbook fails gets status 'failed'
+    and the error; the others go out.
     """
-    out = out_dir or shared_folder(spark, "manager_report_run")
-    current = materialize(batch.current(spark, base))
-    _write_by_month(cleaning.cleaning_audit(current, rvp_scope), os.path.join(out, "cleaning_audit"))
+    run = _Run(out_dir or _default_out(spark, "manager_report_run", base, rvp_scope))
+    current = batch.current(spark, base)
+    run.write(cleaning.cleaning_audit(current, rvp_scope), "cleaning_audit")
     p = _Parts(spark, base, rvp_scope)
-    box = materialize(p.manager_outbox(redirect_to))
-    _write_by_month(p.manager_workbooks(box), os.path.join(out, "manager_workbooks"))
-    _write_by_month(box, os.path.join(out, "manager_outbox"))
-
-    months = current.groupBy("extract_month").agg(F.count(F.lit(1)).alias("lines_read"))
-    kept = (
-        cleaning.report_lines(current, rvp_scope)
-        .groupBy("extract_month")
-        .agg(F.count(F.lit(1)).alias("lines_kept"))
-    )
-    box = spark.read.parquet(os.path.join(out, "manager_outbox")).join(
-        months.select("extract_month"), "extract_month", "left_semi"
-    )
+    box = materialize(p.manager_outbox(redirect_to, template=template))
+    books = materialize(p.manager_workbooks(box))
+    run.write(books, "manager_workbooks")
+    run.write(workbooks.write_workbook_files(books, run.path("manager_workbook_files")), "manager_workbook_list")
+    box = materialize(_with_failures(box, books))
+    run.write(box, "manager_outbox")
+    run.finish(current)
     counts = box.groupBy("extract_month").agg(
         F.count(F.lit(1)).alias("managers"),
         F.count(F.lit(1)).alias("messages"),
@@ -221,9 +262,8 @@ def manager_report_run(
         F.count_if(F.col("status") == "no_attachment").alias("without_attachment"),
         F.count_if(F.col("status") == "ambiguous_name").alias("ambiguous"),
     )
-    joined = months.join(kept, "extract_month", "left").join(counts, "extract_month", "left")
-    cols = ["lines_read", "lines_kept", "managers", "messages", "ready", "without_attachment", "ambiguous"]
-    return joined.select("extract_month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    columns = ["lines_read", "lines_kept", "managers", "messages", "ready", "without_attachment", "ambiguous"]
+    return _month_counts(current, rvp_scope, counts, columns)
 
 
 def rep_report_run(
@@ -232,27 +272,23 @@ def rep_report_run(
     out_dir: str | None = None,
     rvp_scope: str | None = None,
     redirect_to: str | None = None,
+    template: messages.MessageTemplate | None = None,
 ) -> DataFrame:
-    """The monthly rep run: workbooks and outbox written per month, plus per-month counts."""
-    out = out_dir or shared_folder(spark, "rep_report_run")
-    current = materialize(batch.current(spark, base))
+    """The monthly rep run: workbooks and outbox written per month, plus per-month counts. See manager_report_run."""
+    run = _Run(out_dir or _default_out(spark, "rep_report_run", base, rvp_scope))
+    current = batch.current(spark, base)
     p = _Parts(spark, base, rvp_scope)
-    box = materialize(p.rep_outbox(redirect_to))
-    _write_by_month(p.rep_workbooks(box), os.path.join(out, "rep_workbooks"))
-    _write_by_month(box, os.path.join(out, "rep_outbox"))
-    months = current.select("extract_month").distinct()
-    kept = (
-        cleaning.report_lines(current, rvp_scope)
-        .groupBy("extract_month")
-        .agg(F.count(F.lit(1)).alias("lines_kept"))
-    )
-    box = spark.read.parquet(os.path.join(out, "rep_outbox")).join(months, "extract_month", "left_semi")
+    box = materialize(p.rep_outbox(redirect_to, template=template))
+    books = materialize(p.rep_workbooks(box))
+    run.write(books, "rep_workbooks")
+    run.write(workbooks.write_workbook_files(books, run.path("rep_workbook_files")), "rep_workbook_list")
+    box = materialize(_with_failures(box, books))
+    run.write(box, "rep_outbox")
+    run.finish(current)
     counts = box.groupBy("extract_month").agg(
         F.count(F.lit(1)).alias("reps"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("status") == "ready").alias("ready"),
         F.count_if(F.col("status") != "ready").alias("failed"),
     )
-    joined = months.join(kept, "extract_month", "left").join(counts, "extract_month", "left")
-    cols = ["lines_kept", "reps", "messages", "ready", "failed"]
-    return joined.select("extract_month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    return _month_counts(current, rvp_scope, counts, ["lines_kept", "reps", "messages", "ready", "failed"])

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.sources.headers import CANONICAL_COLUMNS, header_to_name, schema_check
+from marginlens.sources.headers import CANONICAL_COLUMNS, REQUIRED_COLUMNS, header_to_name, schema_check
 from marginlens.sources.runtime import ship_package
 
 # Cell texts read as missing, as a spreadsheet reader's default missing-value markers.
@@ -66,9 +67,17 @@ def _serial_date(text: str | None) -> dt.date | None:
             return None
 
 
-def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _readable_rows(content: bytes) -> Iterator[tuple[int, dict]]:
+    """Rows of the first sheet; none when the file is not a readable workbook, so that it is rejected alone."""
     from marginlens.sources.xlsx import read_first_sheet
 
+    try:
+        yield from list(read_first_sheet(content))
+    except (zipfile.BadZipFile, KeyError, ValueError, SyntaxError):
+        return
+
+
+def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mapping = header_to_name()
     markers = set(NULL_MARKERS)
     for batch in batches:
@@ -79,7 +88,7 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for c in CANONICAL_COLUMNS:
                 out[c] = []
             positions: dict[str, int] = {}
-            for row_no, cells in read_first_sheet(content):
+            for row_no, cells in _readable_rows(content):
                 if not positions and row_no == 1:
                     for col, text in sorted(cells.items()):
                         name = mapping.get(text)
@@ -113,12 +122,10 @@ def _scan_batch(out: dict[str, list]) -> pa.RecordBatch:
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from marginlens.sources.xlsx import read_first_sheet
-
     for batch in batches:
         paths, cols, heads = [], [], []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for row_no, cells in read_first_sheet(content):
+            for row_no, cells in _readable_rows(content):
                 if row_no == 1:
                     for col, text in sorted(cells.items()):
                         paths.append(path)
@@ -201,7 +208,7 @@ def land_files(files: DataFrame, out_dir: str) -> None:
             F.when(F.col("valid"), F.lit("landed")).otherwise(F.lit("rejected")).alias("status"),
             F.when(F.col("valid"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lines"),
             F.when(F.col("valid"), F.array().cast("array<string>"))
-            .otherwise(F.coalesce(F.col("missing_required"), F.array().cast("array<string>")))
+            .otherwise(F.coalesce(F.col("missing_required"), F.array(*map(F.lit, sorted(REQUIRED_COLUMNS)))))
             .alias("missing_required"),
             file_id().alias("file_id"),
         )

@@ -23,14 +23,31 @@ from marginlens.operators.lines import file_folder, file_version, late_flag
 from marginlens.sources import extracts
 
 
-def _stream(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Parquet files matching `pattern` arriving in `folder`, one file per micro-batch."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+# Files that one micro-batch reads.
+FILES_PER_BATCH = 8
+
+
+def _located(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table that is a folder of part files, or files matching `name` in `folder`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_folder = "*" not in name and system.exists(path) and system.getFileStatus(path).isDirectory()
+    return (f"{folder}/{name}", "*.parquet") if is_folder else (folder, name)
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    at, pattern = _located(spark, folder, name)
+    return spark.read.option("pathGlobFilter", pattern).parquet(at)
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Parquet files of a table as they arrive, a few per micro-batch."""
+    at, pattern = _located(spark, folder, name)
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(_table(spark, folder, name).schema)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(at)
     )
 
 
@@ -95,14 +112,15 @@ def streaming_manager_totals(
 ) -> DataFrame:
     """Running Basement opportunity and Attic sales per manager and month; late lines are dropped and counted."""
     stream = _stream(spark, folder, pattern)
-    kept = stream.dropDuplicates(["line_id"]).where(cleaning.keep_condition(rvp_scope))
+    # Lines that are not kept count for nothing, but their file may supersede another.
+    kept = F.coalesce(cleaning.keep_condition(rvp_scope), F.lit(False))
     late = late_flag(allowed_days)
     cat = F.col("category")
-    counted = kept.groupBy("manager_email", "extract_month", "source_file").agg(
-        F.sum(F.when(~late & (cat == "Basement"), normalize_money("opp_to_floor")).otherwise(0)).alias("basement_opp"),
-        F.sum(F.when(~late & (cat == "Attic"), normalize_money("gross_sales_ttm")).otherwise(0)).alias("attic_sales"),
-        F.count_if(late).alias("dropped_late"),
-        F.count_if(~late).alias("on_time"),
+    counted = stream.dropDuplicates(["line_id"]).groupBy("manager_email", "extract_month", "source_file").agg(
+        F.sum(F.when(kept & ~late & (cat == "Basement"), normalize_money("opp_to_floor")).otherwise(0)).alias("basement_opp"),
+        F.sum(F.when(kept & ~late & (cat == "Attic"), normalize_money("gross_sales_ttm")).otherwise(0)).alias("attic_sales"),
+        F.count_if(kept & late).alias("dropped_late"),
+        F.count_if(kept & ~late).alias("on_time"),
     )
     result = os.path.join(work_dir, "per_file")
     _run(counted, _overwrite_sink(result), os.path.join(work_dir, "checkpoint"), "complete")
@@ -156,7 +174,7 @@ def streaming_extract_landing(spark: SparkSession, folder: str, pattern: str, wo
         extracts.land_files(batch, land_dir)
 
     _run(stream, land, os.path.join(work_dir, "checkpoint"), "append")
-    files = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    files = _table(spark, folder, pattern)
     return extracts.landing_status(spark, land_dir, files)
 
 
