@@ -33,14 +33,26 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _home_cells(pivots: dict[int, np.ndarray]):
+    """How many vectors of each batch have their home in each cell."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, rows in batch.groupby(batch["vector"].map(len)):
+                homes = np.bincount((_unit(rows["vector"]) @ pivots[size].T).argmax(1))
+                yield pd.DataFrame({"size": size, "cell": np.arange(len(homes)), "n": homes})
+
+    return count
+
+
 def _cells(pivots: dict[int, np.ndarray], reach: float):
     """Rows for the home cell of every vector, and for each cell it must be compared in."""
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby(batch["vector"].map(len)):
-                away = np.sqrt(np.maximum(0, 2 - 2 * _unit(rows["vector"]) @ pivots[size].T))
-                home = away.argmin(1)
+                cosines = _unit(rows["vector"]) @ pivots[size].T
+                away, home = np.sqrt(np.maximum(0, 2 - 2 * cosines)), cosines.argmax(1)
                 row, cell = np.nonzero(away <= away.min(1, keepdims=True) + 2 * reach + 1e-9)
                 for at, to, is_home in ((np.arange(len(rows)), home, True), (row, cell, False)):
                     out = rows.iloc[at].copy()
@@ -123,7 +135,8 @@ def linked_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         _cells(pivots, reach), f"vector {kind}, vec_id long, copies long, size int, cell int, home boolean"
     )
     # A cell with many home vectors is joined in parts; all its other vectors go to each.
-    homes = celled.where("home").groupBy("size", "cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    homes = distinct.select("vector").mapInPandas(_home_cells(pivots), "size int, cell int, n long")
+    homes = homes.groupBy("size", "cell").agg(F.greatest(F.lit(1), F.ceil(F.sum("n") / PART)).cast("int").alias("parts"))
     celled = celled.join(F.broadcast(homes), ["size", "cell"])  # at most MAX_PIVOTS rows for each size of vector
     part = F.when(F.col("home"), F.array(F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")))
     celled = celled.withColumn("part", F.explode(part.otherwise(F.sequence(F.lit(0), F.col("parts") - 1))))
