@@ -10,6 +10,8 @@ exploded cells.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,19 +77,22 @@ def _rank_number() -> Column:
     return F.when(F.col("category") == ATTIC, F.col("gross_sales_ttm")).otherwise(F.col("opp_to_floor"))
 
 
+def shown_lines(book: DataFrame, *names: str) -> DataFrame:
+    """Every Basement and Attic line as the sheets show it, with `names` and the value that ranks it."""
+    return book.where(is_report_category()).select(
+        "extract_month", *names, "category", "line_id", _rank_number().alias("rank_value"), *display_columns()
+    )
+
+
+def detail_order(*names: str) -> list[Column]:
+    """Order of a detail sheet's lines: by `names`, nulls last, then by rank value."""
+    return [F.col(c).asc_nulls_last() for c in names] + [F.col("rank_value").desc(), F.col("line_id").asc()]
+
+
 def manager_detail(book: DataFrame) -> DataFrame:
     """Every Basement and Attic line of each eligible manager's book, display-formatted and positioned."""
-    lines = book.where(is_report_category()).select(
-        "extract_month",
-        "manager_email",
-        "category",
-        "line_id",
-        "sales_rep_name",
-        _rank_number().alias("_rank"),
-        *display_columns(),
-    )
-    order = [F.col("sales_rep_name").asc_nulls_last(), F.col("_rank").desc(), F.col("line_id").asc()]
-    positioned = with_positions(lines, ["extract_month", "manager_email", "category"], order)
+    lines = shown_lines(book, "manager_email", "sales_rep_name")
+    positioned = with_positions(lines, ["extract_month", "manager_email", "category"], detail_order("sales_rep_name"))
     return positioned.select(
         "extract_month", "manager_email", "category", "line_id", "row_pos", "sales_rep_name", *DETAIL_COLUMNS
     )
@@ -95,16 +100,8 @@ def manager_detail(book: DataFrame) -> DataFrame:
 
 def rep_detail(book: DataFrame) -> DataFrame:
     """Every Basement and Attic line of each eligible rep, display-formatted and positioned."""
-    lines = book.where(is_report_category()).select(
-        "extract_month",
-        "sales_rep_email",
-        "category",
-        "line_id",
-        _rank_number().alias("_rank"),
-        *display_columns(),
-    )
-    order = [F.col("_rank").desc(), F.col("line_id").asc()]
-    positioned = with_positions(lines, ["extract_month", "sales_rep_email", "category"], order)
+    lines = shown_lines(book, "sales_rep_email")
+    positioned = with_positions(lines, ["extract_month", "sales_rep_email", "category"], detail_order())
     return positioned.select("extract_month", "sales_rep_email", "category", "line_id", "row_pos", *DETAIL_COLUMNS)
 
 
@@ -136,6 +133,7 @@ def sheet_rows(
     details: DataFrame,
     first_col: str,
     summaries: DataFrame | None = None,
+    order_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of every sheet of every recipient's workbook.
 
@@ -143,6 +141,9 @@ def sheet_rows(
     where texts holds the cell texts in column order and row_no 1 is the header.
     Summary sheets (managers only) come first and have no rows at all when a
     category has no rep rows; detail sheets always have their header row.
+
+    Details without row_pos all get row_no 2; order_cols then names the columns
+    to keep beside the texts, so that a later sort can order them.
     """
     keys = ["extract_month", recipient_col]
     sheets = (
@@ -169,16 +170,15 @@ def sheet_rows(
             cols = detail_sheet_columns(first_col, category)
             heads = [report_header(c) for c in cols]
             rows = details.where(F.col("category") == category)
-            data = rows.select(*keys, (F.col("row_pos") + 1).alias("row_no"), _texts(cols).alias("texts"))
+            row_no = F.col("row_pos") + 1 if "row_pos" in details.columns else F.lit(2)
+            data = rows.select(*keys, row_no.alias("row_no"), _texts(cols).alias("texts"), *order_cols)
             header = base.select(*keys, F.lit(1).alias("row_no"), F.array(*[F.lit(h) for h in heads]).alias("texts"))
-        part = header.unionByName(data).select(
-            *keys, F.lit(sheet_no).alias("sheet_no"), F.lit(sheet).alias("sheet"), "row_no", "texts"
-        )
-        parts.append(part)
+        part = header.unionByName(data, allowMissingColumns=True)
+        parts.append(part.withColumns({"sheet_no": F.lit(sheet_no), "sheet": F.lit(sheet)}))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select(*keys, "sheet_no", "sheet", "row_no", "texts", *order_cols)
 
 
 def sheet_cells(rows: DataFrame, recipient_col: str) -> DataFrame:
@@ -204,16 +204,19 @@ def column_widths(rows: DataFrame, recipient_col: str, kind: str, width_cols: in
 
     Aggregates max(length) of every column position in one pass over the sheet
     rows, then unpivots, instead of exploding every cell. No sheet may have more
-    than width_cols columns.
+    than width_cols columns. The sheet's extent comes along as last_row and last_col.
     """
     keys = ["extract_month", recipient_col, "sheet_no", "sheet"]
     aggs = [F.max(F.length(F.try_element_at("texts", F.lit(i + 1)))).alias(f"w{i + 1}") for i in range(width_cols)]
     heads = [
         F.max(F.when(F.col("row_no") == 1, F.try_element_at("texts", F.lit(i + 1)))).alias(f"h{i + 1}") for i in range(width_cols)
     ]
-    wide = rows.groupBy(*keys).agg(*aggs, *heads)
+    extent = [F.count(F.lit(1)).alias("last_row"), F.max(F.size("texts")).alias("last_col")]
+    wide = rows.groupBy(*keys).agg(*aggs, *heads, *extent)
     stacked = wide.select(
         *keys,
+        "last_row",
+        "last_col",
         F.explode(
             F.array(
                 *[
@@ -234,6 +237,8 @@ def column_widths(rows: DataFrame, recipient_col: str, kind: str, width_cols: in
         F.col("c.col_no").alias("col_no"),
         F.col("c.header").alias("header"),
         width.cast("int").alias("width"),
+        "last_row",
+        "last_col",
     )
 
 
@@ -244,18 +249,14 @@ def column_letters(n: Column) -> Column:
     return F.when(n <= 26, one).otherwise(two)
 
 
-def sheet_layout(widths: DataFrame, rows: DataFrame, recipient_col: str) -> DataFrame:
-    """Alignment, number format, width, frozen cell and filter range of every sheet column."""
-    extent = rows.groupBy("extract_month", F.col(recipient_col).alias("recipient"), "sheet").agg(
-        F.max("row_no").alias("_last_row"), F.max(F.size("texts")).alias("_last_col")
-    )
-    joined = widths.join(extent, ["extract_month", "recipient", "sheet"])
+def sheet_layout(widths: DataFrame) -> DataFrame:
+    """Alignment, number format, width, frozen cell and filter range of every sheet column of `column_widths`."""
     role = header_role(F.col("header"))
     align = F.when(role.isin("sales", "opp", "margin"), F.lit("right")).otherwise(F.lit("left"))
     number_format = F.when(role == "margin", F.lit("0.0%")).when(role.isin("sales", "opp"), F.lit("#,##0"))
     freeze = F.when(~F.col("sheet").endswith("Summary"), F.lit("G2"))
-    filter_range = F.concat(F.lit("A1:"), column_letters(F.col("_last_col")), F.col("_last_row").cast("string"))
-    return joined.select(
+    filter_range = F.concat(F.lit("A1:"), column_letters(F.col("last_col")), F.col("last_row").cast("string"))
+    return widths.select(
         "extract_month",
         "recipient_kind",
         "recipient",

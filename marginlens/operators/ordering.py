@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
+
 _SEQ = "_seq"
 _PIECE = "_piece"
 
@@ -87,9 +89,8 @@ def with_positions(
     )
     before = Window.partitionBy(*group_cols).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = numbered.withColumn(_PIECE, piece).join(
-        pieces.select(*group_cols, _PIECE, "_offset", "_first"), [*group_cols, _PIECE]
-    )
+    pieces = broadcast_if_small(pieces.select(*group_cols, _PIECE, "_offset", "_first"))
+    joined = numbered.withColumn(_PIECE, piece).join(pieces, [*group_cols, _PIECE])
     position = (F.col("_offset") + F.col(_SEQ) - F.col("_first") + 1).cast("int")
     return joined.withColumn(out_col, position).drop(_SEQ, _PIECE, "_offset", "_first")
 

@@ -436,3 +436,261 @@ SELECT extract_month, manager_email, category, line_id,
        {_pct_text("customer_margin")} AS customer_margin
 FROM book WHERE category IN ('Attic', 'Basement')
 """
+
+EXTRACT_VERSION_AUDIT_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT source_file, folder, version, count(DISTINCT line_id) AS lines,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       source_file NOT IN (SELECT source_file FROM live_files) AS superseded
+FROM margin_lines JOIN files USING (source_file) GROUP BY source_file, folder, version
+"""
+
+EMAIL_VARIANT_AUDIT_SQL = f"""
+WITH {CURRENT_CTE},
+typed AS (
+  SELECT 'rep' AS role, sales_rep_email AS email FROM current_lines
+  UNION ALL SELECT 'manager', manager_email FROM current_lines
+)
+SELECT role, lower(trim(email)) AS normalized_email, list_sort(list(DISTINCT email)) AS variants, count(*) AS lines
+FROM typed WHERE email IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT email) > 1
+"""
+
+ROSTER_NAME_CONFLICTS_SQL = f"""
+WITH {ROSTER_CTE},
+named AS (
+  SELECT extract_month, 'rep' AS role, sales_rep_email AS email, sales_rep_name AS name FROM report_lines
+  UNION ALL SELECT extract_month, 'manager', manager_email, manager_name FROM report_lines
+),
+roster AS (
+  SELECT extract_month, 'rep' AS role, sales_rep_email AS email, sales_rep_name AS roster_name FROM rep_roster
+  UNION ALL SELECT extract_month, 'manager', manager_email, manager_name FROM manager_roster
+)
+SELECT extract_month, role, email, list_sort(list(DISTINCT name)) AS names, any_value(roster_name) AS roster_name
+FROM named JOIN roster USING (extract_month, role, email)
+WHERE name IS NOT NULL GROUP BY extract_month, role, email HAVING count(DISTINCT name) > 1
+"""
+
+BUSINESS_KEY_DUPLICATES_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT extract_month, bill_to, item_no, count(*) AS lines, count(DISTINCT sales_rep_email) AS reps,
+       list_sort(list(line_id)) AS line_ids
+FROM current_lines WHERE bill_to IS NOT NULL AND item_no IS NOT NULL
+GROUP BY extract_month, bill_to, item_no HAVING count(*) > 1
+"""
+
+AMBIGUOUS_MANAGER_NAMES_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT extract_month, manager_name, list_sort(list(manager_email)) AS emails
+FROM eligible_managers GROUP BY extract_month, manager_name HAVING count(*) > 1
+"""
+
+REP_MANAGER_CHANGES_SQL = f"""
+WITH {REPORT_CTE},
+main AS (
+  SELECT sales_rep_email, extract_month, manager_email
+  FROM report_lines WHERE sales_rep_email IS NOT NULL
+  GROUP BY sales_rep_email, extract_month, manager_email
+  QUALIFY row_number() OVER (PARTITION BY sales_rep_email, extract_month ORDER BY count(*) DESC, manager_email) = 1
+)
+SELECT m.sales_rep_email, m.extract_month, p.manager_email AS previous_manager_email, m.manager_email
+FROM main m JOIN main p ON p.sales_rep_email = m.sales_rep_email
+  AND p.extract_month + INTERVAL 1 MONTH = m.extract_month AND p.manager_email <> m.manager_email
+"""
+
+REP_ITEM_SUMMARY_SQL = f"""
+WITH {ROSTER_CTE},
+items AS (
+  SELECT extract_month, e.sales_rep_email, category, item_name, sum(gross_sales_ttm) AS sales,
+         sum(opp_to_floor) AS to_floor, sum(opp_to_target) AS to_target
+  FROM report_lines l JOIN eligible_reps e USING (extract_month, sales_rep_name)
+  WHERE category IN ('Attic', 'Basement') AND item_name IS NOT NULL GROUP BY ALL
+),
+shown AS (
+  SELECT *, false AS is_total FROM items
+  UNION ALL
+  SELECT e.extract_month, e.sales_rep_email, c.category, 'Total', coalesce(sum(sales), 0),
+         coalesce(sum(to_floor), 0), coalesce(sum(to_target), 0), true
+  FROM eligible_reps e CROSS JOIN (VALUES ('Attic'), ('Basement')) c(category)
+  LEFT JOIN items i ON i.extract_month = e.extract_month AND i.sales_rep_email = e.sales_rep_email
+    AND i.category = c.category
+  GROUP BY e.extract_month, e.sales_rep_email, c.category
+)
+SELECT extract_month, sales_rep_email, category, item_name, is_total, CAST(sales AS BIGINT) AS gross_sales_ttm,
+       CASE WHEN category = 'Basement' THEN CAST(to_floor AS BIGINT) END AS opp_to_floor,
+       CASE WHEN category = 'Basement' THEN CAST(to_target AS BIGINT) END AS opp_to_target,
+       CAST(row_number() OVER (PARTITION BY extract_month, sales_rep_email, category
+         ORDER BY is_total, CASE WHEN category = 'Attic' THEN sales ELSE to_floor END DESC, item_name) AS INTEGER) AS row_pos
+FROM shown
+"""
+
+REP_OPPORTUNITY_SHARE_SQL = f"""
+WITH {REPORT_CTE},
+sums AS (
+  SELECT extract_month, manager_email, sales_rep_email, CAST(sum(opp_to_floor) AS BIGINT) AS opp_to_floor
+  FROM report_lines WHERE category = 'Basement' AND sales_rep_email IS NOT NULL GROUP BY ALL
+),
+both_sums AS (
+  SELECT *, CAST(sum(opp_to_floor) OVER (PARTITION BY extract_month, manager_email) AS BIGINT) AS manager_opp_to_floor
+  FROM sums
+)
+SELECT *, CAST(opp_to_floor AS DOUBLE) / nullif(manager_opp_to_floor, 0) AS share FROM both_sums
+"""
+
+REP_DETAIL_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT extract_month, sales_rep_email, category, line_id,
+       CAST(row_number() OVER (
+         PARTITION BY extract_month, sales_rep_email, category
+         ORDER BY CASE WHEN category = 'Attic' THEN gross_sales_ttm ELSE opp_to_floor END DESC, line_id) AS INTEGER) AS row_pos,
+       customer_name, bill_to, coalesce({_item_display("item_no")}, '') AS item_no, item_desc, channel,
+       {_money_text("gross_sales_ttm")} AS gross_sales_ttm,
+       {_pct_text("comm_margin_ttm")} AS comm_margin_ttm,
+       {_pct_text("last_comm_margin")} AS last_comm_margin,
+       coalesce(strftime(last_trans_date, '%m/%d/%Y'), '') AS last_trans_date,
+       {_pct_text("floor_margin")} AS floor_margin,
+       {_pct_text("target_margin")} AS target_margin,
+       {_pct_text("start_margin")} AS start_margin,
+       CASE WHEN category <> 'Attic' THEN {_money_text("opp_to_floor")} END AS opp_to_floor,
+       CASE WHEN category <> 'Attic' THEN {_money_text("opp_to_target")} END AS opp_to_target,
+       item_visibility, vendor_name, cat1,
+       {_pct_text("customer_margin")} AS customer_margin
+FROM report_lines SEMI JOIN eligible_reps USING (extract_month, sales_rep_email)
+WHERE category IN ('Attic', 'Basement')
+"""
+
+WORKBOOK_ROW_LIMIT_CHECK_SQL = f"""
+WITH {ROSTER_CTE},
+recipients AS (
+  SELECT extract_month, 'manager' AS recipient_kind, manager_email AS recipient FROM eligible_managers
+  UNION ALL SELECT extract_month, 'rep', sales_rep_email FROM eligible_reps
+),
+shown AS (
+  SELECT extract_month, 'manager' AS recipient_kind, manager_email AS recipient, category AS sheet FROM book
+  UNION ALL SELECT extract_month, 'rep', sales_rep_email, category FROM report_lines
+)
+SELECT r.*, s.sheet, count(l.sheet) AS data_rows, count(l.sheet) + 1 > 1048576 AS over_limit
+FROM recipients r CROSS JOIN (VALUES ('Attic'), ('Basement')) s(sheet)
+LEFT JOIN shown l ON l.extract_month = r.extract_month AND l.recipient_kind = r.recipient_kind
+  AND l.recipient = r.recipient AND l.sheet = s.sheet
+GROUP BY ALL
+"""
+
+TOP_ITEMS_PER_MANAGER_SQL = f"""
+WITH {ROSTER_CTE},
+sums AS (
+  SELECT extract_month, manager_email, {_item_display("item_no")} AS item, count(*) AS lines,
+         CAST(sum(opp_to_floor) AS BIGINT) AS opp_to_floor
+  FROM book WHERE category = 'Basement' AND item_no IS NOT NULL GROUP BY ALL
+)
+SELECT extract_month, manager_email,
+       CAST(row_number() OVER (PARTITION BY extract_month, manager_email ORDER BY opp_to_floor DESC, item) AS INTEGER) AS rank,
+       item, lines, opp_to_floor
+FROM sums QUALIFY rank <= 20
+"""
+
+LABEL_MARGIN_CONSISTENCY_SQL = f"""
+WITH {REPORT_CTE},
+judged AS (
+  SELECT *, CASE WHEN category = 'Basement' THEN comm_margin_ttm >= floor_margin
+                 ELSE comm_margin_ttm <= target_margin END AS bad
+  FROM report_lines WHERE category IN ('Attic', 'Basement')
+)
+SELECT extract_month, manager_email, category, count(*) AS lines, count(*) FILTER (WHERE bad) AS inconsistent,
+       CAST(coalesce(sum(gross_sales_ttm) FILTER (WHERE bad), 0) AS BIGINT) AS inconsistent_sales
+FROM judged GROUP BY extract_month, manager_email, category
+"""
+
+MARGIN_GAP_HISTOGRAM_SQL = f"""
+WITH {REPORT_CTE}
+SELECT extract_month, category,
+       CAST(greatest(-20, least(20, floor(round((comm_margin_ttm - floor_margin) * 100, 9) / 2) * 2)) AS INTEGER) AS bucket,
+       count(*) AS lines, CAST(sum(gross_sales_ttm) AS BIGINT) AS gross_sales_ttm
+FROM report_lines WHERE category IN ('Attic', 'Basement') GROUP BY 1, 2, 3
+"""
+
+STALE_ITEMS_SQL = f"""
+WITH {REPORT_CTE}
+SELECT line_id, extract_month, manager_email, bill_to, item_no, last_trans_date,
+       CAST(date_diff('day', last_trans_date, last_day(extract_month)) AS INTEGER) AS days_since, opp_to_floor
+FROM report_lines
+WHERE category = 'Basement' AND date_diff('day', last_trans_date, last_day(extract_month)) > 180
+"""
+
+ATTIC_VISIBILITY_MIX_SQL = f"""
+WITH {REPORT_CTE}
+SELECT extract_month, manager_email, item_visibility, count(*) AS lines,
+       CAST(sum(gross_sales_ttm) AS BIGINT) AS gross_sales_ttm,
+       coalesce(item_visibility IN ('High', 'Medium'), false) AS visible
+FROM report_lines WHERE category = 'Attic' GROUP BY extract_month, manager_email, item_visibility
+"""
+
+CHANNEL_CATEGORY_MIX_SQL = f"""
+WITH {REPORT_CTE}
+SELECT extract_month, channel, category, count(*) AS lines, CAST(sum(gross_sales_ttm) AS BIGINT) AS gross_sales_ttm,
+       CAST(sum(opp_to_floor) AS BIGINT) AS opp_to_floor, CAST(sum(opp_to_target) AS BIGINT) AS opp_to_target
+FROM report_lines GROUP BY extract_month, channel, category
+"""
+
+REP_METRICS_CHANGE_SQL = f"""
+WITH metrics AS ({REP_METRICS_SQL})
+SELECT m.extract_month, m.sales_rep_email, m.basement_count, m.basement_sales, m.attic_sales, m.opp_to_floor,
+       p.basement_count AS prev_basement_count, p.basement_sales AS prev_basement_sales,
+       p.attic_sales AS prev_attic_sales, p.opp_to_floor AS prev_opp_to_floor,
+       m.opp_to_floor - p.opp_to_floor AS opp_to_floor_change
+FROM metrics m LEFT JOIN metrics p ON p.sales_rep_email = m.sales_rep_email
+  AND p.extract_month + INTERVAL 1 MONTH = m.extract_month
+"""
+
+CATEGORY_TRANSITIONS_SQL = f"""
+WITH {CURRENT_CTE},
+labels AS (
+  SELECT extract_month, bill_to, item_no, coalesce(category, '(none)') AS label
+  FROM current_lines WHERE bill_to IS NOT NULL AND item_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY extract_month, bill_to, item_no
+    ORDER BY {_money("gross_sales_ttm")} DESC, line_id DESC) = 1
+)
+SELECT m.extract_month, p.label AS from_category, m.label AS to_category, count(*) AS pairs
+FROM labels m JOIN labels p ON p.bill_to = m.bill_to AND p.item_no = m.item_no
+  AND p.extract_month + INTERVAL 1 MONTH = m.extract_month
+GROUP BY 1, 2, 3
+"""
+
+HOT_MANAGER_SKEW_REPORT_SQL = f"""
+WITH {ROSTER_CTE},
+counts AS (SELECT extract_month, manager_email, count(*) AS lines FROM book GROUP BY ALL)
+SELECT extract_month,
+       CAST(row_number() OVER (PARTITION BY extract_month ORDER BY lines DESC, manager_email) AS INTEGER) AS rank,
+       manager_email, lines, lines / sum(lines) OVER (PARTITION BY extract_month) AS share
+FROM counts QUALIFY rank <= 20
+"""
+
+# Exact counts of the items that hold at least a hundredth of their group's lines.
+TOP_ITEMS_PER_RVP_SQL = f"""
+WITH {REPORT_CTE},
+counts AS (
+  SELECT extract_month, rvp_email, item_no, count(*) AS lines_estimate
+  FROM report_lines WHERE category = 'Basement' AND rvp_email IS NOT NULL AND item_no IS NOT NULL GROUP BY ALL
+)
+SELECT extract_month, rvp_email,
+       CAST(row_number() OVER (PARTITION BY extract_month, rvp_email ORDER BY lines_estimate DESC, item_no) AS INTEGER) AS rank,
+       item_no, lines_estimate
+FROM counts
+QUALIFY rank <= 10 AND lines_estimate >= 0.01 * sum(lines_estimate) OVER (PARTITION BY extract_month, rvp_email)
+"""
+
+EXTRACT_SCHEMA_CHECK_SQL = f"""
+WITH roles AS ({EXTRACT_HEADER_ROLES_SQL}),
+files AS (
+  SELECT source_file, list(DISTINCT canonical_name) AS names, bool_or(role <> 'none') AS has_measures,
+         coalesce(list(header ORDER BY col_pos) FILTER (WHERE canonical_name IS NULL), []) AS extra_headers
+  FROM roles GROUP BY source_file
+),
+checked AS (
+  SELECT *, list_filter(['category', 'gross_sales_ttm', 'item_no', 'manager_email', 'manager_name', 'opp_to_floor',
+                         'opp_to_target', 'rvp_name', 'sales_rep_email', 'sales_rep_name'],
+                        lambda n: NOT list_contains(names, n)) AS missing_required
+  FROM files
+)
+SELECT source_file, missing_required, has_measures, extra_headers, len(missing_required) = 0 AND has_measures AS valid
+FROM checked
+"""

@@ -43,7 +43,7 @@ def rep_roster(report: DataFrame) -> DataFrame:
     return collapse_pairs(pairs, email, name)
 
 
-def _numbered_pairs(report: DataFrame, email: str, name: str, null_emails: bool) -> DataFrame:
+def _numbered_pairs(report: DataFrame, email: str, name: str) -> DataFrame:
     """Pairs numbered from 0 by first_seen within each month, with the month's pair count.
 
     The window runs over the distinct pairs (one row per person and name), not
@@ -60,7 +60,7 @@ def _numbered_pairs(report: DataFrame, email: str, name: str, null_emails: bool)
 def rep_roster_limit(report: DataFrame, limit: int | None = 10) -> DataFrame:
     """Rep roster from the first `limit` distinct pairs per month (negative: drop the last |limit|)."""
     email, name = REP
-    pairs = _numbered_pairs(report, email, name, null_emails=True)
+    pairs = _numbered_pairs(report, email, name)
     if limit is None or limit == 0:
         kept = pairs
     elif limit > 0:
@@ -81,7 +81,7 @@ def _slice_bound(bound: int | None, default, count):
 def manager_roster_slice(report: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """Manager roster from the pairs [start:end] of each month, with Python slice semantics."""
     email, name = MANAGER
-    pairs = _numbered_pairs(report, email, name, null_emails=True)
+    pairs = _numbered_pairs(report, email, name)
     count = F.col("pair_count")
     lo = _slice_bound(start, F.lit(0), count)
     hi = _slice_bound(end, count, count)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import cleaning, details, lines, rosters, summaries
+from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.sources import headers, tables
 
 
@@ -36,26 +37,14 @@ def eligible_rep_roster(spark: SparkSession, base: str, rvp_scope: str | None =
     return rosters.eligible_reps(roster, tables.exclusion_list(spark, base))
 
 
-def manager_book(spark: SparkSession, base: str, rvp_scope: str | None = None, keep_lines: bool = True) -> DataFrame:
-    """Report lines fanned out to eligible managers; keep_lines writes the cleaned lines once for both sides."""
-    from marginlens.operators.ordering import materialize
+def manager_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
+    """Report lines fanned out to eligible managers."""
+    return rosters.manager_book(report(spark, base, rvp_scope), materialize(eligible_manager_roster(spark, base, rvp_scope)))
 
-    lines_ = report(spark, base, rvp_scope)
-    if keep_lines:
-        lines_ = materialize(lines_)
-    roster = rosters.eligible_managers(rosters.manager_roster(lines_), tables.exclusion_list(spark, base))
-    return rosters.manager_book(lines_, roster)
 
-
-def rep_book(spark: SparkSession, base: str, rvp_scope: str | None = None, keep_lines: bool = True) -> DataFrame:
-    """Report lines of eligible reps; keep_lines writes the cleaned lines once for both sides."""
-    from marginlens.operators.ordering import materialize
-
-    lines_ = report(spark, base, rvp_scope)
-    if keep_lines:
-        lines_ = materialize(lines_)
-    roster = rosters.eligible_reps(rosters.rep_roster(lines_), tables.exclusion_list(spark, base))
-    return rosters.rep_book(lines_, roster)
+def rep_book(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
+    """Report lines of eligible reps."""
+    return rosters.rep_book(report(spark, base, rvp_scope), materialize(eligible_rep_roster(spark, base, rvp_scope)))
 
 
 # ------------------------------------------------------------------ files and lines
@@ -312,27 +301,32 @@ def rep_sheet_cells(spark: SparkSession, base: str) -> DataFrame:
     return details.sheet_cells(rep_sheet_rows(spark, base), "sales_rep_email")
 
 
-def _widths(spark: SparkSession, base: str):
-    """Widths of every sheet; the sheet rows are materialised once since widths and layout both read them."""
-    from marginlens.operators.ordering import materialize
-
-    m_rows = materialize(manager_sheet_rows(spark, base))
-    r_rows = materialize(rep_sheet_rows(spark, base))
-    m = details.column_widths(m_rows, "manager_email", "manager")
-    r = details.column_widths(r_rows, "sales_rep_email", "rep")
-    return m, r, m_rows, r_rows
+def _widths(spark: SparkSession, base: str) -> DataFrame:
+    """Widths of every sheet; they do not depend on the order of the rows, so no positions are worked out."""
+    managers = details.sheet_rows(
+        eligible_manager_roster(spark, base),
+        "manager_email",
+        details.shown_lines(manager_book(spark, base), "manager_email", "sales_rep_name"),
+        "sales_rep_name",
+        manager_summary_totals(spark, base),
+    )
+    reps = details.sheet_rows(
+        eligible_rep_roster(spark, base),
+        "sales_rep_email",
+        details.shown_lines(rep_book(spark, base), "sales_rep_email"),
+        "category",
+    )
+    return details.column_widths(managers, "manager_email", "manager").unionByName(
+        details.column_widths(reps, "sales_rep_email", "rep")
+    )
 
 
 def column_widths(spark: SparkSession, base: str) -> DataFrame:
-    m, r, _, _ = _widths(spark, base)
-    return m.unionByName(r).drop("sheet_no")
+    return _widths(spark, base).drop("sheet_no", "last_row", "last_col")
 
 
 def sheet_layout(spark: SparkSession, base: str) -> DataFrame:
-    m, r, m_rows, r_rows = _widths(spark, base)
-    return details.sheet_layout(m, m_rows, "manager_email").unionByName(
-        details.sheet_layout(r, r_rows, "sales_rep_email")
-    )
+    return details.sheet_layout(_widths(spark, base))
 
 
 def workbook_row_limit_check(spark: SparkSession, base: str) -> DataFrame:
@@ -344,13 +338,13 @@ def row_limit_flags(spark: SparkSession, base: str, rvp_scope: str | None = None
     m = details.row_limit_check(
         eligible_manager_roster(spark, base, rvp_scope),
         "manager_email",
-        manager_book(spark, base, rvp_scope, keep_lines=False).where(cleaning.is_report_category()),
+        manager_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
         "manager",
     )
     r = details.row_limit_check(
         eligible_rep_roster(spark, base, rvp_scope),
         "sales_rep_email",
-        rep_book(spark, base, rvp_scope, keep_lines=False).where(cleaning.is_report_category()),
+        rep_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
         "rep",
     )
     return m.unionByName(r)
@@ -369,7 +363,6 @@ def extract_landing(spark: SparkSession, base: str, out_dir: str | None = None)
     """Land the inbox workbooks under out_dir (default: keyed by the input folder) and return file outcomes."""
     import hashlib
 
-    from marginlens.operators.ordering import shared_folder
     from marginlens.sources import extracts
 
     out = out_dir or shared_folder(spark, "extract_landing/" + hashlib.sha1(base.encode()).hexdigest()[:16])

@@ -9,24 +9,36 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions.parsing import MONEY_COLUMNS
 from marginlens.operators import cleaning, details, messages, outbox, rosters, summaries, workbooks
+from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.plans import batch
 from marginlens.sources import tables
 
 
+# Columns of the cleaned lines that outboxes need, and those of the workbooks.
+SUMMARY_COLUMNS = ["extract_month", "line_id", "category", *rosters.MANAGER, *rosters.REP, *MONEY_COLUMNS]
+SHEET_COLUMNS = list(dict.fromkeys(SUMMARY_COLUMNS + details.DETAIL_COLUMNS))
+
+
 class _Parts:
-    """The shared inputs of a report job: cleaned lines (materialised once) and eligible rosters."""
+    """The shared inputs of a report job: cleaned lines and eligible rosters.
+
+    With `columns`, these columns of the lines are written once for all of the
+    job's outputs; without, every output reads the tables.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, rvp_scope: str | None, materialized: bool = True):
+    def __init__(self, spark: SparkSession, base: str, rvp_scope: str | None, columns: Sequence[str] | None = None):
         self.spark = spark
         report = batch.report(spark, base, rvp_scope)
-        self.report = materialize(report) if materialized else report
+        self.report = materialize(report.select(*columns)) if columns else report
         exclusions = tables.exclusion_list(spark, base)
         self.managers = rosters.eligible_managers(rosters.manager_roster(self.report), exclusions)
         self.reps = rosters.eligible_reps(rosters.rep_roster(self.report), exclusions)
@@ -75,49 +87,44 @@ class _Parts:
         return outbox.rep_outbox(self.reps, limits, bodies, redirect_to)
 
     def manager_workbooks(self, box: DataFrame) -> DataFrame:
-        ready = materialize(
-            box.where(F.col("status") == "ready").select("extract_month", "manager_email", "file_name")
-        )
         summary = summaries.manager_summary_totals(summaries.manager_summary(self.report, self.managers))
-        detail = details.manager_detail(self.manager_book().join(ready.select("extract_month", "manager_email"), ["extract_month", "manager_email"], "left_semi"))
-        rows = materialize(details.sheet_rows(ready, "manager_email", detail, "sales_rep_name", summary))
-        widths = details.column_widths(rows, "manager_email", "manager")
-        layout = details.sheet_layout(widths, rows, "manager_email")
-        books = workbooks.build_workbooks(rows, layout, ready, "manager_email", details.MANAGER_SHEETS)
-        return ready.select("extract_month", "manager_email", "file_name").join(
-            books, ["extract_month", "manager_email"]
-        ).select(
-            "extract_month",
-            "manager_email",
-            "file_name",
-            F.array(*[F.lit(s) for s in details.MANAGER_SHEETS]).alias("sheets"),
-            "content",
-            "error",
+        return self._workbooks(
+            box, "manager", "manager_email", self.manager_book(), ["sales_rep_name"], details.MANAGER_SHEETS, summary
         )
 
     def rep_workbooks(self, box: DataFrame) -> DataFrame:
-        ready = materialize(
-            box.where(F.col("status") == "ready").select("extract_month", "sales_rep_email", "file_name")
-        )
-        detail = details.rep_detail(self.rep_book().join(ready.select("extract_month", "sales_rep_email"), ["extract_month", "sales_rep_email"], "left_semi"))
-        rows = materialize(details.sheet_rows(ready, "sales_rep_email", detail, "category"))
-        widths = details.column_widths(rows, "sales_rep_email", "rep")
-        layout = details.sheet_layout(widths, rows, "sales_rep_email")
-        books = workbooks.build_workbooks(rows, layout, ready, "sales_rep_email", details.REP_SHEETS)
-        return ready.select("extract_month", "sales_rep_email", "file_name").join(
-            books, ["extract_month", "sales_rep_email"]
-        ).select(
-            "extract_month",
-            "sales_rep_email",
-            "file_name",
-            F.array(*[F.lit(s) for s in details.REP_SHEETS]).alias("sheets"),
-            "content",
-            "error",
-        )
+        return self._workbooks(box, "rep", "sales_rep_email", self.rep_book(), [], details.REP_SHEETS)
+
+    def _workbooks(
+        self,
+        box: DataFrame,
+        kind: str,
+        recipient_col: str,
+        book: DataFrame,
+        order_names: list[str],
+        sheets: Sequence[str],
+        summary: DataFrame | None = None,
+    ) -> DataFrame:
+        """Workbooks of the messages in `box` that are ready.
+
+        Widths come from one aggregate over the rows. The rows themselves are
+        shuffled once, to the task that writes their workbook, and ordered there.
+        """
+        keys = ["extract_month", recipient_col]
+        ready = broadcast_if_small(materialize(box.where(F.col("status") == "ready").select(*keys, "file_name")))
+        lines = details.shown_lines(book.join(ready, keys, "left_semi"), recipient_col, *order_names)
+        first_col = order_names[0] if order_names else "category"
+        order_cols = [*order_names, "rank_value", "line_id"]
+        rows = details.sheet_rows(ready, recipient_col, lines, first_col, summary, order_cols)
+        layout = details.sheet_layout(details.column_widths(rows, recipient_col, kind))
+        order = details.detail_order(*order_names)
+        books = workbooks.build_workbooks(rows, layout, ready, recipient_col, sheets, order)
+        names = F.array(*[F.lit(s) for s in sheets]).alias("sheets")
+        return ready.join(books, keys).select(*keys, "file_name", names, "content", "error")
 
 
 def summary_html(spark: SparkSession, base: str) -> DataFrame:
-    p = _Parts(spark, base, None, materialized=False)
+    p = _Parts(spark, base, None)
     return messages.summary_html(
         p.managers,
         summaries.manager_email_summary(p.report, p.managers),
@@ -127,35 +134,35 @@ def summary_html(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_summary_html(spark: SparkSession, base: str) -> DataFrame:
-    p = _Parts(spark, base, None, materialized=False)
+    p = _Parts(spark, base, None)
     return messages.item_summary_html(p.reps, summaries.rep_item_summary(p.report, p.reps))
 
 
 def message_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Every eligible manager's and rep's message body for every month."""
-    p = _Parts(spark, base, None)
+    p = _Parts(spark, base, None, SUMMARY_COLUMNS)
     return p.manager_bodies().unionByName(p.rep_bodies())
 
 
 def manager_outbox(
     spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None
 ) -> DataFrame:
-    return _Parts(spark, base, rvp_scope).manager_outbox(redirect_to)
+    return _Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).manager_outbox(redirect_to)
 
 
 def rep_outbox(spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None) -> DataFrame:
-    return _Parts(spark, base, rvp_scope).rep_outbox(redirect_to)
+    return _Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).rep_outbox(redirect_to)
 
 
 def manager_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per manager whose outbox status is 'ready'."""
-    p = _Parts(spark, base, rvp_scope)
+    p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     return p.manager_workbooks(p.manager_outbox(with_bodies=False)).where("content is not null").drop("error")
 
 
 def rep_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """One workbook per rep whose outbox status is 'ready'."""
-    p = _Parts(spark, base, rvp_scope)
+    p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     return p.rep_workbooks(p.rep_outbox(with_bodies=False)).where("content is not null").drop("error")
 
 
@@ -171,8 +178,10 @@ def send_failure_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outbox_resume(spark: SparkSession, base: str) -> DataFrame:
-    p = _Parts(spark, base, None)
-    return outbox.outbox_resume(p.manager_outbox(with_bodies=False), p.rep_outbox(with_bodies=False), tables.send_attempts(spark, base))
+    p = _Parts(spark, base, None, SUMMARY_COLUMNS)
+    return outbox.outbox_resume(
+        p.manager_outbox(with_bodies=False), p.rep_outbox(with_bodies=False), tables.send_attempts(spark, base)
+    )
 
 
 # ------------------------------------------------------------------ monthly runs
@@ -247,7 +256,7 @@ def manager_report_run(
     run = _Run(out_dir or _default_out(spark, "manager_report_run", base, rvp_scope))
     current = batch.current(spark, base)
     run.write(cleaning.cleaning_audit(current, rvp_scope), "cleaning_audit")
-    p = _Parts(spark, base, rvp_scope)
+    p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     box = materialize(p.manager_outbox(redirect_to, template=template))
     books = materialize(p.manager_workbooks(box))
     run.write(books, "manager_workbooks")
@@ -277,7 +286,7 @@ def rep_report_run(
     """The monthly rep run: workbooks and outbox written per month, plus per-month counts. See manager_report_run."""
     run = _Run(out_dir or _default_out(spark, "rep_report_run", base, rvp_scope))
     current = batch.current(spark, base)
-    p = _Parts(spark, base, rvp_scope)
+    p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     box = materialize(p.rep_outbox(redirect_to, template=template))
     books = materialize(p.rep_workbooks(box))
     run.write(books, "rep_workbooks")

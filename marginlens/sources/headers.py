@@ -98,17 +98,6 @@ def header_role(header: Column) -> Column:
     )
 
 
-def python_header_role(header: str) -> str:
-    h = header.lower()
-    if "sales" in h and "rep" not in h and "margin" not in h:
-        return "sales"
-    if "opp" in h:
-        return "opp"
-    if "margin" in h:
-        return "margin"
-    return "none"
-
-
 def header_roles(sheet_headers: DataFrame) -> DataFrame:
     """Every header cell with its canonical name and measure role."""
     return sheet_headers.select(

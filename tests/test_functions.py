@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginlens.functions.display import date_text, item_number_text, money_text, percent_text, period_label
 from marginlens.functions.names import first_name
 from marginlens.functions.parsing import measure_status, normalize_margin, normalize_money
-from marginlens.sources.headers import canonical_name, header_role, python_header_role
+from marginlens.sources.headers import canonical_name, header_role
 
 
 def _one(spark, values, expr, schema="v string"):
@@ -64,7 +64,6 @@ def test_first_name(spark, name, expected):
 def test_header_roles(spark):
     heads = ["Gross Sales (TTM)", "Sales Rep Name", "Sales Margin", "$ Opp to Floor", "Shopper", "Notes"]
     assert _one(spark, heads, header_role) == ["sales", "none", "margin", "opp", "opp", "none"]
-    assert [python_header_role(h) for h in heads] == ["sales", "none", "margin", "opp", "opp", "none"]
     assert _one(spark, ["$ Gross Sales (TTM)", "Opp to Target", "category", "Item Name"], canonical_name) == [
         "gross_sales_ttm", "opp_to_target", None, "item_name",
     ]

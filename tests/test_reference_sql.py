@@ -36,6 +36,27 @@ CASES = {
     "latest_delivery_status": (reports.latest_delivery_status, sql.LATEST_DELIVERY_STATUS_SQL),
     "send_failure_report": (reports.send_failure_report, sql.SEND_FAILURE_REPORT_SQL),
     "manager_detail": (batch.manager_detail, sql.MANAGER_DETAIL_SQL),
+    "extract_version_audit": (batch.extract_version_audit, sql.EXTRACT_VERSION_AUDIT_SQL),
+    "email_variant_audit": (batch.email_variant_audit, sql.EMAIL_VARIANT_AUDIT_SQL),
+    "roster_name_conflicts": (batch.roster_name_conflicts, sql.ROSTER_NAME_CONFLICTS_SQL),
+    "business_key_duplicates": (batch.business_key_duplicates, sql.BUSINESS_KEY_DUPLICATES_SQL),
+    "ambiguous_manager_names": (batch.ambiguous_manager_names, sql.AMBIGUOUS_MANAGER_NAMES_SQL),
+    "rep_manager_changes": (batch.rep_manager_changes, sql.REP_MANAGER_CHANGES_SQL),
+    "rep_item_summary": (batch.rep_item_summary, sql.REP_ITEM_SUMMARY_SQL),
+    "rep_opportunity_share": (batch.rep_opportunity_share, sql.REP_OPPORTUNITY_SHARE_SQL),
+    "rep_detail": (batch.rep_detail, sql.REP_DETAIL_SQL),
+    "workbook_row_limit_check": (batch.workbook_row_limit_check, sql.WORKBOOK_ROW_LIMIT_CHECK_SQL),
+    "top_items_per_manager": (batch.top_items_per_manager, sql.TOP_ITEMS_PER_MANAGER_SQL),
+    "label_margin_consistency": (batch.label_margin_consistency, sql.LABEL_MARGIN_CONSISTENCY_SQL),
+    "margin_gap_histogram": (batch.margin_gap_histogram, sql.MARGIN_GAP_HISTOGRAM_SQL),
+    "stale_items": (batch.stale_items, sql.STALE_ITEMS_SQL),
+    "attic_visibility_mix": (batch.attic_visibility_mix, sql.ATTIC_VISIBILITY_MIX_SQL),
+    "channel_category_mix": (batch.channel_category_mix, sql.CHANNEL_CATEGORY_MIX_SQL),
+    "rep_metrics_change": (batch.rep_metrics_change, sql.REP_METRICS_CHANGE_SQL),
+    "category_transitions": (batch.category_transitions, sql.CATEGORY_TRANSITIONS_SQL),
+    "hot_manager_skew_report": (batch.hot_manager_skew_report, sql.HOT_MANAGER_SKEW_REPORT_SQL),
+    "approx_top_items": (batch.approx_top_items, sql.TOP_ITEMS_PER_RVP_SQL),
+    "extract_schema_check": (batch.extract_schema_check, sql.EXTRACT_SCHEMA_CHECK_SQL),
 }
 
 
