@@ -2,10 +2,12 @@
 
 Documents with the same set of word n-grams form a class, of which one
 representative is compared. MinHash signatures are cut into bands; equal bands
-make representatives candidates of each other. Candidates that hang together
-meet in blocks of bounded size, where every pair is verified on its full n-gram
-sets. A block returns counts and one link per document, not its pairs, so large
-groups of copies stay small.
+make representatives candidates of each other. Candidates that hang together are
+compared as a whole, or band by band where that means fewer pairs: texts with
+half of their words in common can form long chains without being near-equal.
+They meet in blocks of bounded size, where every pair is verified on its full
+n-gram sets. A block returns counts and one link per document, not its pairs, so
+large groups of copies stay small.
 """
 
 from __future__ import annotations
@@ -108,6 +110,10 @@ def _verified(similarity: float, width: int):
         # Two blocks count only the pairs between them; pairs within a block are counted where it meets itself.
         home, copies = rows["home"].to_numpy(), rows["copies"].to_numpy()
         counted = linked if home.min() == home.max() else linked & (home[:, None] != home)
+        # Pairs with several equal bands count in the first of them.
+        for band in range(rows["band"].iloc[0]):
+            hashes = rows["bands"].str[band].to_numpy(np.int64)
+            counted = counted & (hashes[:, None] != hashes)
         links = (counted * copies).sum(1) - np.where(counted.diagonal(), copies, 0)
         label = np.arange(len(sets))
         while True:
@@ -142,21 +148,28 @@ def similar_documents(
     )
     classes = materialize(classes)
     banded = classes.select("first", F.posexplode("bands").alias("band", "hash"))
-    least = banded.groupBy("band", "hash").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
+    buckets = banded.groupBy("band", "hash").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
+    banded = materialize(banded.join(buckets, ["band", "hash"]))
     # A star per band bucket: as many candidate links as documents, however large the bucket.
-    candidates = components(banded.join(least, ["band", "hash"]).select("first", "least"))
+    candidates = components(banded.select("first", "least"))
     candidates = candidates.withColumnsRenamed({"node": "first", "component": "candidate"})
-    blocks = candidates.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = classes.select("first", "copies").join(candidates, "first").join(blocks, "candidate")
+    # A document of a bucket of n documents stands for n pairs.
+    pairs = banded.groupBy("first").agg(F.sum("n").alias("pairs"))
+    groups = candidates.join(pairs, "first").groupBy("candidate").agg(
+        F.count("*").alias("n"), (F.sum("pairs") < F.count("*").cast("double") * F.count("*")).alias("by_band")
+    )
+    members = classes.select("first", "copies", "bands").join(candidates, "first").join(groups, "candidate")
+    whole = members.where("not by_band").withColumns({"band": F.lit(0), "hash": F.lit(0).cast("long"), "bands": F.lit(None).cast("array<long>")})
+    split = members.where("by_band").drop("n").join(banded.select("first", "band", "hash", "n"), "first")
+    members = whole.unionByName(split).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     home = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    members = materialize(members.withColumn("home", home).drop("bands"))
+    members = materialize(members.withColumn("home", home).drop("n", "by_band"))
     members = broadcast_if_small(members.withColumnRenamed("first", "doc_id"))
     texts = documents.select("doc_id", "text").join(members, "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    met = texts.select("doc_id", "text", "copies", "candidate", "home", other).select(
-        "doc_id", "text", "copies", "candidate", "home", F.least("home", "other").alias("x"), F.greatest("home", "other").alias("y")
-    )
-    linked = materialize(met.groupBy("candidate", "x", "y").applyInPandas(
+    columns = ["doc_id", "text", "copies", "candidate", "band", "hash", "bands", "home"]
+    met = texts.select(*columns, other).select(*columns, F.least("home", "other").alias("x"), F.greatest("home", "other").alias("y"))
+    linked = materialize(met.groupBy("candidate", "band", "hash", "x", "y").applyInPandas(
         _verified(similarity, width), "doc_id long, reached long, links long"
     ))
     groups = components(linked.select("doc_id", "reached"))
