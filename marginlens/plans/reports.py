@@ -1,8 +1,8 @@
 """Report assembly jobs: HTML tables, message bodies, workbooks, outboxes and delivery.
 
-Each job takes a SparkSession and the folder of landed tables. The monthly runs
-(`manager_report_run`, `rep_report_run`) also write their outputs under an
-output folder, month by month; a rerun replaces the months it covers.
+Each job takes a SparkSession and the folder of landed tables. Outboxes,
+workbooks and the monthly runs also write what they return under an output
+folder, month by month; a rerun replaces the months it covers.
 """
 
 from __future__ import annotations
@@ -138,32 +138,60 @@ def item_summary_html(spark: SparkSession, base: str) -> DataFrame:
     return messages.item_summary_html(p.reps, summaries.rep_item_summary(p.report, p.reps))
 
 
-def message_bodies(spark: SparkSession, base: str) -> DataFrame:
+def message_bodies(spark: SparkSession, base: str, template: messages.MessageTemplate | None = None) -> DataFrame:
     """Every eligible manager's and rep's message body for every month."""
     p = _Parts(spark, base, None, SUMMARY_COLUMNS)
-    return p.manager_bodies().unionByName(p.rep_bodies())
+    return p.manager_bodies(template).unionByName(p.rep_bodies(template))
 
 
 def manager_outbox(
-    spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None
+    spark: SparkSession,
+    base: str,
+    out_dir: str | None = None,
+    rvp_scope: str | None = None,
+    redirect_to: str | None = None,
+    template: messages.MessageTemplate | None = None,
 ) -> DataFrame:
-    return _Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).manager_outbox(redirect_to)
+    """One message per eligible manager and month, also written by month to the table manager_outbox of out_dir."""
+    run = _Run(out_dir or _default_out(spark, "manager_outbox", base, rvp_scope))
+    box = run.save(_Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).manager_outbox(redirect_to, template=template), "manager_outbox")
+    run.finish(tables.margin_lines(spark, base))
+    return box
 
 
-def rep_outbox(spark: SparkSession, base: str, rvp_scope: str | None = None, redirect_to: str | None = None) -> DataFrame:
-    return _Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).rep_outbox(redirect_to)
+def rep_outbox(
+    spark: SparkSession,
+    base: str,
+    out_dir: str | None = None,
+    rvp_scope: str | None = None,
+    redirect_to: str | None = None,
+    template: messages.MessageTemplate | None = None,
+) -> DataFrame:
+    """One message per eligible rep and month, also written by month to the table rep_outbox of out_dir."""
+    run = _Run(out_dir or _default_out(spark, "rep_outbox", base, rvp_scope))
+    box = run.save(_Parts(spark, base, rvp_scope, SUMMARY_COLUMNS).rep_outbox(redirect_to, template=template), "rep_outbox")
+    run.finish(tables.margin_lines(spark, base))
+    return box
 
 
-def manager_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    """One workbook per manager whose outbox status is 'ready'."""
+def manager_workbooks(
+    spark: SparkSession, base: str, out_dir: str | None = None, rvp_scope: str | None = None
+) -> DataFrame:
+    """One workbook per manager whose outbox status is 'ready', also written as files by month under out_dir."""
+    run = _Run(out_dir or _default_out(spark, "manager_workbooks", base, rvp_scope))
     p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
-    return p.manager_workbooks(p.manager_outbox(with_bodies=False)).where("content is not null").drop("error")
+    books = run.save_workbooks(p.manager_workbooks(p.manager_outbox(with_bodies=False)), "manager")
+    run.finish(tables.margin_lines(spark, base))
+    return books.where("content is not null").drop("error")
 
 
-def rep_workbooks(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
-    """One workbook per rep whose outbox status is 'ready'."""
+def rep_workbooks(spark: SparkSession, base: str, out_dir: str | None = None, rvp_scope: str | None = None) -> DataFrame:
+    """One workbook per rep whose outbox status is 'ready', also written as files by month under out_dir."""
+    run = _Run(out_dir or _default_out(spark, "rep_workbooks", base, rvp_scope))
     p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
-    return p.rep_workbooks(p.rep_outbox(with_bodies=False)).where("content is not null").drop("error")
+    books = run.save_workbooks(p.rep_workbooks(p.rep_outbox(with_bodies=False)), "rep")
+    run.finish(tables.margin_lines(spark, base))
+    return books.where("content is not null").drop("error")
 
 
 # ------------------------------------------------------------------ delivery log
@@ -202,8 +230,16 @@ class _Run:
     def path(self, table: str) -> str:
         return f"{self.out}/{table}/run={self.id}"
 
-    def write(self, df: DataFrame, table: str) -> None:
+    def save(self, df: DataFrame, table: str) -> DataFrame:
+        """Write df by month and return it as written."""
         df.write.partitionBy("extract_month").parquet(self.path(table))
+        return df.sparkSession.read.schema(df.schema).parquet(self.path(table)).select(df.columns)
+
+    def save_workbooks(self, books: DataFrame, kind: str) -> DataFrame:
+        """Write workbooks as a table and as files in a folder for each month."""
+        saved = self.save(books, f"{kind}_workbooks")
+        self.save(workbooks.write_workbook_files(saved, self.path(f"{kind}_workbook_files")), f"{kind}_workbook_list")
+        return saved
 
     def finish(self, months: DataFrame) -> None:
         months.select("extract_month").distinct().coalesce(1).write.parquet(self.path("months"))
@@ -255,14 +291,11 @@ def manager_report_run(
     """
     run = _Run(out_dir or _default_out(spark, "manager_report_run", base, rvp_scope))
     current = batch.current(spark, base)
-    run.write(cleaning.cleaning_audit(current, rvp_scope), "cleaning_audit")
+    run.save(cleaning.cleaning_audit(current, rvp_scope), "cleaning_audit")
     p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     box = materialize(p.manager_outbox(redirect_to, template=template))
-    books = materialize(p.manager_workbooks(box))
-    run.write(books, "manager_workbooks")
-    run.write(workbooks.write_workbook_files(books, run.path("manager_workbook_files")), "manager_workbook_list")
-    box = materialize(_with_failures(box, books))
-    run.write(box, "manager_outbox")
+    books = run.save_workbooks(p.manager_workbooks(box), "manager")
+    box = run.save(_with_failures(box, books), "manager_outbox")
     run.finish(current)
     counts = box.groupBy("extract_month").agg(
         F.count(F.lit(1)).alias("managers"),
@@ -288,11 +321,8 @@ def rep_report_run(
     current = batch.current(spark, base)
     p = _Parts(spark, base, rvp_scope, SHEET_COLUMNS)
     box = materialize(p.rep_outbox(redirect_to, template=template))
-    books = materialize(p.rep_workbooks(box))
-    run.write(books, "rep_workbooks")
-    run.write(workbooks.write_workbook_files(books, run.path("rep_workbook_files")), "rep_workbook_list")
-    box = materialize(_with_failures(box, books))
-    run.write(box, "rep_outbox")
+    books = run.save_workbooks(p.rep_workbooks(box), "rep")
+    box = run.save(_with_failures(box, books), "rep_outbox")
     run.finish(current)
     counts = box.groupBy("extract_month").agg(
         F.count(F.lit(1)).alias("reps"),
