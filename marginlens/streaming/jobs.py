@@ -1,8 +1,8 @@
 """Structured Streaming versions of landing, cleaning audit, manager totals and delivery status.
 
 Each job reads its input with readStream, keeps its state in Spark's
-checkpointed state store (dropDuplicates on the line or attempt identity, and
-streaming aggregations), and writes the aggregated state with foreachBatch into
+checkpointed state store (line or attempt identities, as long as a copy may
+still arrive, and streaming aggregations), and writes the aggregated state with foreachBatch into
 a result table. Supersession of a re-issued extract needs to take back counts
 of the older file, so the streaming state is kept per source file; the final
 answer sums the files that are not superseded, over a table with one row per
@@ -25,6 +25,9 @@ from marginlens.sources import extracts
 
 # Files that one micro-batch reads.
 FILES_PER_BATCH = 8
+# How long identities are remembered to tell copies. Rows that are older than the newest
+# of earlier micro-batches by more than this are left out.
+REMEMBERED = "400 days"
 
 
 def _located(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -51,6 +54,12 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
+def _once(stream: DataFrame, identity: str, time: str, remembered: str) -> DataFrame:
+    """Rows of the stream without copies that come within `remembered` of each other."""
+    timed = stream.withColumn("_at", F.col(time).cast("timestamp")).withWatermark("_at", remembered)
+    return timed.dropDuplicatesWithinWatermark([identity]).drop("_at")
+
+
 def _overwrite_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -82,12 +91,12 @@ def _superseded_files(per_file: DataFrame) -> DataFrame:
 
 
 def streaming_cleaning_audit(
-    spark: SparkSession, folder: str, pattern: str, work_dir: str, rvp_scope: str | None = None
+    spark: SparkSession, folder: str, pattern: str, work_dir: str, rvp_scope: str | None = None, remembered: str = REMEMBERED
 ) -> DataFrame:
     """Cleaning audit counts kept current as lines land; the result equals the batch audit."""
     stream = _stream(spark, folder, pattern)
     counted = (
-        stream.dropDuplicates(["line_id"])
+        _once(stream, "line_id", "loaded_at", remembered)
         .withColumn("reason", cleaning.cleaning_reason(rvp_scope))
         .groupBy("extract_month", "source_file", "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -108,7 +117,13 @@ def streaming_cleaning_audit(
 
 
 def streaming_manager_totals(
-    spark: SparkSession, folder: str, pattern: str, work_dir: str, allowed_days: int = 32, rvp_scope: str | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    work_dir: str,
+    allowed_days: int = 32,
+    rvp_scope: str | None = None,
+    remembered: str = REMEMBERED,
 ) -> DataFrame:
     """Running Basement opportunity and Attic sales per manager and month; late lines are dropped and counted."""
     stream = _stream(spark, folder, pattern)
@@ -116,7 +131,7 @@ def streaming_manager_totals(
     kept = F.coalesce(cleaning.keep_condition(rvp_scope), F.lit(False))
     late = late_flag(allowed_days)
     cat = F.col("category")
-    counted = stream.dropDuplicates(["line_id"]).groupBy("manager_email", "extract_month", "source_file").agg(
+    counted = _once(stream, "line_id", "loaded_at", remembered).groupBy("manager_email", "extract_month", "source_file").agg(
         F.sum(F.when(kept & ~late & (cat == "Basement"), normalize_money("opp_to_floor")).otherwise(0)).alias("basement_opp"),
         F.sum(F.when(kept & ~late & (cat == "Attic"), normalize_money("gross_sales_ttm")).otherwise(0)).alias("attic_sales"),
         F.count_if(kept & late).alias("dropped_late"),
@@ -138,10 +153,12 @@ def streaming_manager_totals(
 # ------------------------------------------------------------------ delivery status
 
 
-def streaming_delivery_status(spark: SparkSession, folder: str, pattern: str, work_dir: str) -> DataFrame:
+def streaming_delivery_status(
+    spark: SparkSession, folder: str, pattern: str, work_dir: str, remembered: str = REMEMBERED
+) -> DataFrame:
     """Latest delivery status per recipient, kept current as attempts arrive."""
     stream = _stream(spark, folder, pattern)
-    a = stream.dropDuplicates(["attempt_id"]).withColumn("recipient", F.lower(F.trim("recipient_email")))
+    a = _once(stream, "attempt_id", "attempted_at", remembered).withColumn("recipient", F.lower(F.trim("recipient_email")))
     last = F.max_by(F.struct("status", "error", "attempted_at"), F.struct("attempted_at", "attempt_id"))
     agg = a.groupBy("period", "recipient_kind", "recipient").agg(
         F.count(F.lit(1)).alias("attempts"),
