@@ -4,11 +4,14 @@ A roster has one name per email. Sheet order decides which name wins: among the
 distinct (email, name) pairs, the one that first appears latest is used, so a
 run of names x, y, x gives y. line_id stands for sheet order. Rosters are built
 by aggregation (pairs, then emails), so the work is two partial aggregates over
-the lines, never a per-recipient pass.
+the lines, never a per-recipient pass. `keys` are the columns that a roster is
+kept apart by: the month, and for runs of one region also the region.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,24 +20,25 @@ from marginlens.operators.joins import broadcast_if_small
 
 MANAGER = ("manager_email", "manager_name")
 REP = ("sales_rep_email", "sales_rep_name")
+MONTH = ("extract_month",)
 
 
-def distinct_pairs(report: DataFrame, email: str, name: str) -> DataFrame:
-    """Distinct (month, email, name) pairs with the least line_id of each."""
-    return report.groupBy("extract_month", email, name).agg(F.min("line_id").alias("first_seen"))
+def distinct_pairs(report: DataFrame, email: str, name: str, keys: Sequence[str] = MONTH) -> DataFrame:
+    """Distinct (keys, email, name) with the least line_id of each."""
+    return report.groupBy(*keys, email, name).agg(F.min("line_id").alias("first_seen"))
 
 
-def collapse_pairs(pairs: DataFrame, email: str, name: str) -> DataFrame:
-    """One row per month and email: the name whose pair first appears latest, and the least first_seen."""
-    return pairs.groupBy("extract_month", email).agg(
+def collapse_pairs(pairs: DataFrame, email: str, name: str, keys: Sequence[str] = MONTH) -> DataFrame:
+    """One row per keys and email: the name whose pair first appears latest, and the least first_seen."""
+    return pairs.groupBy(*keys, email).agg(
         F.max_by(F.col(name), F.col("first_seen")).alias(name),
         F.min("first_seen").alias("first_seen"),
-    ).select("extract_month", email, name, "first_seen")
+    )
 
 
-def manager_roster(report: DataFrame) -> DataFrame:
+def manager_roster(report: DataFrame, keys: Sequence[str] = MONTH) -> DataFrame:
     email, name = MANAGER
-    return collapse_pairs(distinct_pairs(report, email, name), email, name)
+    return collapse_pairs(distinct_pairs(report, email, name, keys), email, name, keys)
 
 
 def rep_roster(report: DataFrame) -> DataFrame:
@@ -103,12 +107,11 @@ def eligible_managers(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
         F.lower(F.col("manager_name")) == F.col("_excluded"),
         "left_anti",
     )
-    by_email = by_name.join(
+    return by_name.join(
         _excluded_values(exclusions, "manager_email"),
         F.lower(F.col("manager_email")) == F.col("_excluded"),
         "left_anti",
     )
-    return by_email.select("extract_month", "manager_email", "manager_name", "first_seen")
 
 
 def eligible_reps(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -121,10 +124,10 @@ def eligible_reps(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
     ).select("extract_month", "sales_rep_email", "sales_rep_name", "first_seen")
 
 
-def ambiguous_manager_names(eligible: DataFrame) -> DataFrame:
+def ambiguous_manager_names(eligible: DataFrame, keys: Sequence[str] = MONTH) -> DataFrame:
     """Manager names carried by two or more eligible manager emails in a month."""
     return (
-        eligible.groupBy("extract_month", "manager_name")
+        eligible.groupBy(*keys, "manager_name")
         .agg(F.array_sort(F.collect_set("manager_email")).alias("emails"))
         .where(F.size("emails") >= 2)
     )
