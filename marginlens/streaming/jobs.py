@@ -1,18 +1,21 @@
 """Structured Streaming versions of landing, cleaning audit, manager totals and delivery status.
 
-Each job reads its input with readStream, keeps its state in Spark's
-checkpointed state store (line or attempt identities, as long as a copy may
-still arrive, and streaming aggregations), and writes the aggregated state with foreachBatch into
-a result table. Supersession of a re-issued extract needs to take back counts
-of the older file, so the streaming state is kept per source file; the final
-answer sums the files that are not superseded, over a table with one row per
-file, month and key. Every job runs with trigger(availableNow=True) and resumes
-from its checkpoint: a restarted run continues after the last committed batch.
+Each job reads its input with readStream, a few files per micro-batch. Files may
+come in any order and hold copies of rows that came long before, so every
+micro-batch is compared with a written table of the identities seen so far,
+partitioned by month: a row counts when it is first seen, however old it is.
+The counts of each micro-batch are written next to it and summed at the end.
+Supersession of a re-issued extract needs to take back counts of the older file,
+so counts are kept per source file; the final answer sums the files that are not
+superseded. Every job runs with trigger(availableNow=True) and resumes from its
+checkpoint: a restarted run continues after the last committed batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +28,6 @@ from marginlens.sources import extracts
 
 # Files that one micro-batch reads.
 FILES_PER_BATCH = 8
-# How long identities are remembered to tell copies. Rows that are older than the newest
-# of earlier micro-batches by more than this are left out.
-REMEMBERED = "400 days"
 
 
 def _located(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -54,17 +54,52 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
-def _once(stream: DataFrame, identity: str, time: str, remembered: str) -> DataFrame:
-    """Rows of the stream without copies that come within `remembered` of each other."""
-    timed = stream.withColumn("_at", F.col(time).cast("timestamp")).withWatermark("_at", remembered)
-    return timed.dropDuplicatesWithinWatermark([identity]).drop("_at")
+def _complete_parts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Folder of each micro-batch that was written to the end; parts that a stopped run left unfinished don't count."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/part=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    parts = sorted(f.getPath().getParent().toString() for f in found)
+    return {int(part.split("/")[-2].removeprefix("batch=")): part for part in parts}
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_part(rows: DataFrame, table: str, batch_id: int, by: list[str]) -> None:
+    rows.write.partitionBy(*by).parquet(f"{table}/batch={batch_id}/part={uuid.uuid4().hex}")
+
+
+def _counted_once(
+    stream: DataFrame, identity: str, month: str, count: Callable[[DataFrame], DataFrame], work_dir: str
+) -> DataFrame:
+    """count() of each micro-batch's rows whose identity was not seen before, all micro-batches together.
 
-    return write
+    Copies of a row have the same month.
+    """
+    spark = stream.sparkSession
+    seen, counts = os.path.join(work_dir, "seen"), os.path.join(work_dir, "counts")
+    types = {f.name: f.dataType.simpleString() for f in stream.schema}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen_parts, count_parts = _complete_parts(session, seen), _complete_parts(session, counts)
+        if batch_id in seen_parts and batch_id in count_parts:
+            return
+        new = batch.dropDuplicates([identity])
+        earlier = [part for i, part in seen_parts.items() if i < batch_id]
+        if earlier:
+            months = [r[0] for r in batch.select(month).distinct().collect()]
+            known = session.read.schema(f"_id {types[identity]}, _month {types[month]}").option("basePath", seen).parquet(*earlier)
+            is_among = F.col("_month").isin([m for m in months if m is not None])
+            known = known.where(is_among | F.col("_month").isNull() if None in months else is_among)
+            new = new.join(known, F.col(identity).eqNullSafe(F.col("_id")), "left_anti")
+        new = new.persist()
+        if batch_id not in count_parts:
+            _write_part(count(new), counts, batch_id, [])
+        if batch_id not in seen_parts:
+            ids = new.select(F.col(identity).alias("_id"), F.col(month).alias("_month"))
+            _write_part(ids.hint("rebalance", "_month"), seen, batch_id, ["_month"])
+        new.unpersist()
+
+    _run(stream, write, os.path.join(work_dir, "read"), "append")
+    return spark.read.parquet(*_complete_parts(spark, counts).values())
 
 
 def _run(query_df: DataFrame, sink, checkpoint: str, output_mode: str) -> None:
@@ -91,19 +126,15 @@ def _superseded_files(per_file: DataFrame) -> DataFrame:
 
 
 def streaming_cleaning_audit(
-    spark: SparkSession, folder: str, pattern: str, work_dir: str, rvp_scope: str | None = None, remembered: str = REMEMBERED
+    spark: SparkSession, folder: str, pattern: str, work_dir: str, rvp_scope: str | None = None
 ) -> DataFrame:
     """Cleaning audit counts kept current as lines land; the result equals the batch audit."""
-    stream = _stream(spark, folder, pattern)
-    counted = (
-        _once(stream, "line_id", "loaded_at", remembered)
-        .withColumn("reason", cleaning.cleaning_reason(rvp_scope))
-        .groupBy("extract_month", "source_file", "reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    result = os.path.join(work_dir, "per_file")
-    _run(counted, _overwrite_sink(result), os.path.join(work_dir, "checkpoint"), "complete")
-    per_file = spark.read.parquet(result)
+
+    def count(lines: DataFrame) -> DataFrame:
+        reasons = lines.withColumn("reason", cleaning.cleaning_reason(rvp_scope))
+        return reasons.groupBy("extract_month", "source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+    per_file = _counted_once(_stream(spark, folder, pattern), "line_id", "extract_month", count, work_dir)
     live = per_file.join(_superseded_files(per_file), "source_file", "left_anti")
     counts = live.groupBy("extract_month").agg(
         *[F.sum(F.when(F.col("reason") == r, F.col("lines")).otherwise(0)).alias(r) for r in cleaning.REASONS]
@@ -123,23 +154,22 @@ def streaming_manager_totals(
     work_dir: str,
     allowed_days: int = 32,
     rvp_scope: str | None = None,
-    remembered: str = REMEMBERED,
 ) -> DataFrame:
     """Running Basement opportunity and Attic sales per manager and month; late lines are dropped and counted."""
-    stream = _stream(spark, folder, pattern)
     # Lines that are not kept count for nothing, but their file may supersede another.
     kept = F.coalesce(cleaning.keep_condition(rvp_scope), F.lit(False))
     late = late_flag(allowed_days)
     cat = F.col("category")
-    counted = _once(stream, "line_id", "loaded_at", remembered).groupBy("manager_email", "extract_month", "source_file").agg(
-        F.sum(F.when(kept & ~late & (cat == "Basement"), normalize_money("opp_to_floor")).otherwise(0)).alias("basement_opp"),
-        F.sum(F.when(kept & ~late & (cat == "Attic"), normalize_money("gross_sales_ttm")).otherwise(0)).alias("attic_sales"),
-        F.count_if(kept & late).alias("dropped_late"),
-        F.count_if(kept & ~late).alias("on_time"),
-    )
-    result = os.path.join(work_dir, "per_file")
-    _run(counted, _overwrite_sink(result), os.path.join(work_dir, "checkpoint"), "complete")
-    per_file = spark.read.parquet(result)
+
+    def count(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("manager_email", "extract_month", "source_file").agg(
+            F.sum(F.when(kept & ~late & (cat == "Basement"), normalize_money("opp_to_floor")).otherwise(0)).alias("basement_opp"),
+            F.sum(F.when(kept & ~late & (cat == "Attic"), normalize_money("gross_sales_ttm")).otherwise(0)).alias("attic_sales"),
+            F.count_if(kept & late).alias("dropped_late"),
+            F.count_if(kept & ~late).alias("on_time"),
+        )
+
+    per_file = _counted_once(_stream(spark, folder, pattern), "line_id", "extract_month", count, work_dir)
     live = per_file.join(_superseded_files(per_file), "source_file", "left_anti")
     totals = live.groupBy("manager_email", "extract_month").agg(
         F.sum("basement_opp").cast("long").alias("basement_opp"),
@@ -153,21 +183,24 @@ def streaming_manager_totals(
 # ------------------------------------------------------------------ delivery status
 
 
-def streaming_delivery_status(
-    spark: SparkSession, folder: str, pattern: str, work_dir: str, remembered: str = REMEMBERED
-) -> DataFrame:
+def streaming_delivery_status(spark: SparkSession, folder: str, pattern: str, work_dir: str) -> DataFrame:
     """Latest delivery status per recipient, kept current as attempts arrive."""
-    stream = _stream(spark, folder, pattern)
-    a = _once(stream, "attempt_id", "attempted_at", remembered).withColumn("recipient", F.lower(F.trim("recipient_email")))
-    last = F.max_by(F.struct("status", "error", "attempted_at"), F.struct("attempted_at", "attempt_id"))
-    agg = a.groupBy("period", "recipient_kind", "recipient").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        last.alias("_last"),
-        F.max((F.col("status") == "sent").cast("int")).alias("_sent"),
+    keys = ["period", "recipient_kind", "recipient"]
+
+    def count(attempts: DataFrame) -> DataFrame:
+        order = F.struct("attempted_at", "attempt_id")
+        return attempts.withColumn("recipient", F.lower(F.trim("recipient_email"))).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.max(order).alias("_order"),
+            F.max_by(F.struct("status", "error", "attempted_at"), order).alias("_last"),
+            F.max((F.col("status") == "sent").cast("int")).alias("_sent"),
+        )
+
+    counted = _counted_once(_stream(spark, folder, pattern), "attempt_id", "period", count, work_dir)
+    status = counted.groupBy(*keys).agg(
+        F.sum("attempts").alias("attempts"), F.max_by("_last", "_order").alias("_last"), F.max("_sent").alias("_sent")
     )
-    result = os.path.join(work_dir, "status")
-    _run(agg, _overwrite_sink(result), os.path.join(work_dir, "checkpoint"), "complete")
-    return spark.read.parquet(result).select(
+    return status.select(
         "period",
         "recipient_kind",
         "recipient",
