@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.words import bounded_sample, chunks, code_points, letter_table, mixed
+from marginlens.llm.words import chunks, code_points, letter_table, mixed
 from marginlens.sources.runtime import ship_package
 
 UNDETERMINED = "und"
-# Documents that the filters are learned from, at most (about).
+# Documents of each language that the filters are learned from, at most (about).
 TRAINING_DOCUMENTS = 20_000
 SLOTS = 1 << 20
 # A language contains an n-gram when this share of its documents has it, and no other
@@ -83,12 +83,20 @@ class LanguageFilters:
 def learn_languages(labelled: DataFrame, about: int = TRAINING_DOCUMENTS) -> LanguageFilters:
     """Learn filters from (doc_id, text, lang); rows without text or lang are left out.
 
-    Uses about that many documents at most, chosen by a hash of doc_id.
+    Uses about that many documents of each language at most, chosen by a hash of
+    doc_id, and all documents of rarer languages.
     """
     ship_package(labelled.sparkSession)
-    rows = bounded_sample(labelled.where("text is not null and lang is not null"), "doc_id", about).select("text", "lang")
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     documents = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
     order = {lang: i for i, lang in enumerate(documents)}
+    common = {lang: int(1e6 * about / n) for lang, n in documents.items() if n > about}
+    if common:
+        taken = F.create_map(*[F.lit(x) for pair in common.items() for x in pair])
+        place = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1_000_000))
+        rows = rows.where(place < F.coalesce(F.try_element_at(taken, F.col("lang")), F.lit(1_000_000)))
+        documents |= dict(rows.groupBy("lang").count().collect())
+    rows = rows.select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
