@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.llm.copied_bytes import without_copied_bytes
 from marginlens.llm.decontamination import leaked_passages
 from marginlens.llm.languages import identify_languages, learn_languages
 from marginlens.llm.mixing import mix_sources
 from marginlens.llm.pages import extract_pages
 from marginlens.llm.personal_data import KINDS, personal_data, span_list
 from marginlens.llm.repeats import without_repeats
+from marginlens.llm.search import ranked_documents
 from marginlens.llm.secret_scan import find_secrets, secret_list
 from marginlens.llm.similar import similar_documents
 from marginlens.llm.toxicity import learn_toxicity, score_toxicity
@@ -98,3 +100,14 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between near-equal embeddings, and the first vector of each component."""
     found = linked_vectors(_read(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def documents_without_copied_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes that are left when strings of 50 bytes that an earlier document has are removed."""
+    found = without_copied_bytes(_read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
