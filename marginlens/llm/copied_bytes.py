@@ -1,10 +1,11 @@
 """Removing byte strings that another document already has, with suffix arrays of shards.
 
 Equal strings of `window` bytes have the same minimiser: the smallest hash among
-their short substrings. Consecutive strings with the same minimiser travel as one
-piece to its shard. Each shard that several documents share gets a suffix array by
-induced sorting; neighbours in it with a common prefix of `window` bytes or more are
-copies, and the first document that has them keeps them.
+their short substrings. First only minimisers travel, to find those that several
+documents have. Then, for these alone, consecutive strings with the same minimiser
+travel as one piece to its shard. Each shard gets a suffix array by induced sorting;
+neighbours in it with a common prefix of `window` bytes or more are copies, and the
+first document that has them keeps them.
 
 Some passages stand in a great many documents. Their minimisers are learned from
 a sample, and for them only the first and last document travel; the findings,
@@ -13,45 +14,37 @@ which are few, go to all tasks. The sample changes how the work is dealt, not th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm.suffix_arrays import common_prefixes, suffix_arrays
 from marginlens.llm.words import bounded_sample, mixed
-from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ordering import materialize
 from marginlens.sources.runtime import ship_package
 
 # Bytes of the substrings that a minimiser is chosen from.
 _SEED = 20
 # Bytes of text that are hashed together, packed together, and sorted together.
-_CHUNK, _PACK, _SORTED = 1_000_000, 8_000_000, 500_000
-# Bytes of documents for each task that sorts shards.
+_CHUNK, _PACK, _SORTED = 250_000, 8_000_000, 250_000
+# Bytes of documents for each shard task.
 _TASK = 8_000_000
 _SAMPLED_DOCUMENTS = 4_000
 _COMMON = np.uint64(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
-_FOUND = "shared boolean, doc_id long, low long, high long, begin int, end int"
+_FILTER = np.uint64((1 << 22) - 1)
+_NO_ID = -(1 << 63)
+_PACKS = "pack long, ids binary, lengths binary, texts binary"
+_FOUND = "shared boolean, pack long, owner long, low long, high long, begin int, end int"
 
 
-def _chunks(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > _CHUNK:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
-
-
-@lru_cache(2)
+@lru_cache(4)
 def _powers(base: int, size: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size, base, np.uint64), dtype=np.uint64)])
 
@@ -80,48 +73,83 @@ class Common:
 
     def __init__(self, seeds: np.ndarray):
         self.seeds = np.unique(seeds)
-        self.filter = np.zeros(1 << 22, bool)
-        self.filter[self.seeds & np.uint64((1 << 22) - 1)] = True
+        self.filter = np.zeros(int(_FILTER) + 1, bool)
+        self.filter[self.seeds & _FILTER] = True
 
     def last(self, seeds: np.ndarray) -> np.ndarray:
         """The seeds, with common ones behind all others."""
-        if not len(self.seeds):
-            return seeds
-        maybe = np.flatnonzero(self.filter[seeds & np.uint64((1 << 22) - 1)])
-        place = np.minimum(np.searchsorted(self.seeds, seeds[maybe]), len(self.seeds) - 1)
-        found = maybe[self.seeds[place] == seeds[maybe]]
-        seeds = seeds.copy()
-        seeds[found] |= _COMMON
+        maybe = np.flatnonzero(self.filter[seeds & _FILTER])
+        if len(maybe):
+            place = np.minimum(np.searchsorted(self.seeds, seeds[maybe]), len(self.seeds) - 1)
+            seeds[maybe[self.seeds[place] == seeds[maybe]]] |= _COMMON
         return seeds
 
 
-def _pieces(texts: Sequence[bytes], window: int, common: Common) -> tuple[bytes, pd.DataFrame]:
-    """All texts as one, and its pieces: minimiser (low), fingerprint (high), text, place in it, begin and end."""
-    joined = b"".join(texts)
-    values = _byte_hashes()[np.frombuffer(joined, np.uint8)]
-    edges = np.cumsum([0, *map(len, texts)])
-    counts = np.maximum(np.diff(edges) - window + 1, 0)
-    text = np.repeat(np.arange(len(texts)), counts)
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    if not len(at):
-        return joined, pd.DataFrame({c: np.empty(0, np.uint64 if c in ("low", "high") else np.int64) for c in ("low", "high", "text", "at", "begin", "end")})
-    least, width, reach = common.last(_seeds(values)), window - _SEED + 1, 1
-    while reach < width:
-        step = min(reach, width - reach)
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
-    begin = edges[text] + at
-    least = least[begin]
-    new = np.ones(len(at), bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
-    low, high = begin[first], begin[last] + window
-    size = 1 << len(joined).bit_length()
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, size)[: len(values)], dtype=np.uint64)])
-    back = _powers(pow(_BASE, -1, 1 << 64), size)
-    fingerprint = mixed((total[high] - total[low]) * back[low] + (high - low).astype(np.uint64))
-    return joined, pd.DataFrame({"low": least[first], "high": fingerprint, "text": text[first], "at": at[first], "begin": low, "end": high})
+def _chunks(edges: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Slices of texts with at least _CHUNK bytes, but for the last one."""
+    start = 0
+    while start < len(edges) - 1:
+        end = min(int(np.searchsorted(edges, edges[start] + _CHUNK)), len(edges) - 1)
+        yield start, end
+        start = end
+
+
+class _Pack:
+    """Many documents as one array of bytes."""
+
+    def __init__(self, row) -> None:
+        self.number = row.pack
+        self.ids = np.frombuffer(row.ids, np.int64)
+        self.edges = np.append(0, np.cumsum(np.frombuffer(row.lengths, np.int64)))
+        self.joined = zstandard.ZstdDecompressor().decompress(row.texts)
+
+    def pieces(self, window: int, common: Common, fingerprints: bool = True) -> dict[str, np.ndarray]:
+        """Pieces: minimiser (low), text, begin and end (the last window's), and a fingerprint (high)."""
+        parts = []
+        for a, b in _chunks(self.edges):
+            edges = self.edges[a : b + 1] - self.edges[a]
+            values = _byte_hashes()[np.frombuffer(self.joined, np.uint8, edges[-1], self.edges[a])]
+            least, width, reach = common.last(_seeds(values)), window - _SEED + 1, 1
+            while reach < width:
+                step = min(reach, width - reach)
+                least = np.minimum(least[:-step], least[step:])
+                reach += step
+            if not len(least):
+                continue
+            begin = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, edges[edges < len(least)]]))
+            text = np.searchsorted(edges, begin, "right") - 1
+            end = np.minimum(np.append(begin[1:], len(least)), edges[text + 1] - window + 1) + window - 1
+            own = (end - begin >= window) & (self.ids[a + text] != _NO_ID)
+            begin, end, text = begin[own], end[own], text[own]
+            piece = {"low": least[begin], "text": a + text, "begin": self.edges[a] + begin, "end": self.edges[a] + end}
+            if fingerprints:
+                size = 1 << len(values).bit_length()
+                total = np.append(np.uint64(0), np.cumsum(values * _powers(_BASE, size)[: len(values)], dtype=np.uint64))
+                back = _powers(pow(_BASE, -1, 1 << 64), size)
+                piece["high"] = mixed((total[end] - total[begin]) * back[begin] + (end - begin).astype(np.uint64))
+            parts.append(piece)
+        names = ["low", "text", "begin", "end", *["high"] * fingerprints]
+        return {c: np.concatenate([np.empty(0, np.uint64 if c in ("low", "high") else np.int64), *(p[c] for p in parts)]) for c in names}
+
+
+def _packed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ids, texts, size, number = [], [], 0, TaskContext.get().partitionId() << 32
+
+    def pack() -> pd.DataFrame:
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        squeezed = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
+        return pd.DataFrame([(number, np.array(ids, np.int64).tobytes(), lengths.tobytes(), squeezed)], columns=["pack", "ids", "lengths", "texts"])
+
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].tolist(), batch["bytes"].tolist(), strict=True):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text)
+            if size >= _PACK:
+                yield pack()
+                ids, texts, size, number = [], [], 0, number + 1
+    if texts:
+        yield pack()
 
 
 def _common_seeds(texts: DataFrame) -> np.ndarray:
@@ -129,66 +157,103 @@ def _common_seeds(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = batch["bytes"].tolist()
-            for low, high in _chunks(own):
-                each = [np.unique(_seeds(_byte_hashes()[np.frombuffer(t, np.uint8)])) for t in own[low:high] if len(t) >= _SEED]
-                seeds, n = np.unique(np.concatenate([np.empty(0, np.uint64), *each]), return_counts=True)
-                yield pd.DataFrame({"seed": seeds[n > 1].view(np.int64), "n": n[n > 1]})
+            each = [np.unique(_seeds(_byte_hashes()[np.frombuffer(t, np.uint8)])) for t in batch["bytes"] if len(t) >= _SEED]
+            seeds, n = np.unique(np.concatenate([np.empty(0, np.uint64), *each]), return_counts=True)
+            yield pd.DataFrame({"seed": seeds[n > 1].view(np.int64), "n": n[n > 1]})
 
     counted = bounded_sample(texts, "doc_id", _SAMPLED_DOCUMENTS).mapInPandas(count, "seed long, n long")
     often = counted.groupBy("seed").agg(F.sum("n").alias("n")).where(F.col("n") > _SAMPLED_DOCUMENTS // 400)
     return often.select("seed").toPandas()["seed"].to_numpy(np.int64).view(np.uint64)
 
 
-def _packed(window: int, common, shards: int):
-    """For every group of shards, the distinct pieces of many documents and where they stand, compressed."""
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
-        for batch in batches:
-            ids, texts = batch["doc_id"].to_numpy(np.int64), batch["bytes"].tolist()
-            for low, high in _chunks(texts):
-                joined, pieces = _pieces(texts[low:high], window, common.value)
-                pieces["doc_id"] = ids[low:high][pieces.pop("text")]
-                new = ~pieces.duplicated(["low", "high"]).to_numpy()
-                pieces["piece"] = None
-                pieces.loc[new, "piece"] = [joined[b:e] for b, e in zip(pieces["begin"][new], pieces["end"][new], strict=True)]
-                parts.append(pieces.drop(columns=["begin", "end"]))
-                size += len(joined)
-                if size >= _PACK:
-                    yield _squeezed(parts, shards)
-                    parts, size = [], 0
-        if parts:
-            yield _squeezed(parts, shards)
-
-    return pack
-
-
-def _squeezed(parts: list[pd.DataFrame], shards: int) -> pd.DataFrame:
-    pieces = pd.concat(parts, ignore_index=True)
-    pieces["shard"] = (mixed(pieces["low"].to_numpy()) % np.uint64(shards)).astype(np.int32)
-    # The piece's text comes first of its copies; of common pieces only the first and last document matter.
-    order = np.lexsort((pieces["doc_id"], pieces["high"], pieces["low"], pieces["shard"]))
-    text = pieces.pop("piece").to_numpy()
-    low, high, ids, at, shard = (pieces[c].to_numpy()[order] for c in ("low", "high", "doc_id", "at", "shard"))
+def _keys(low: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the minimisers, which of them each piece has, and where each shard's begin."""
+    keys, which = np.unique(mixed(low), return_inverse=True)
+    return keys, which, np.append(np.searchsorted(_shard(keys, shards), np.arange(shards)), len(keys))
+
+
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _minimisers(window: int, common, shards: int):
+    """The minimisers of every pack, by shard, and whether several of its documents have them."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for row in (row for batch in batches for row in batch.itertuples()):
+            pack = _Pack(row)
+            pieces = pack.pieces(window, common.value, fingerprints=False)
+            keys, which, edges = _keys(pieces["low"], shards)
+            first, last = np.full(len(keys), len(pack.ids)), np.zeros(len(keys), np.int64)
+            np.minimum.at(first, which, pieces["text"])
+            np.maximum.at(last, which, pieces["text"])
+            several = first < last
+            rows = [
+                (pack.number, i, b - a, squeeze(np.diff(keys[a:b], prepend=np.uint64(0)).tobytes()), np.packbits(several[a:b]).tobytes())
+                for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b
+            ]
+            yield pd.DataFrame(rows, columns=["pack", "shard", "n", "minimisers", "several"])
+
+    return read
+
+
+def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every pack and shard, which minimisers are not of a single document alone."""
+    expand, rows, keys, several = zstandard.ZstdDecompressor().decompress, [], [], []
+    for row in (row for batch in batches for row in batch.itertuples()):
+        rows.append((row.pack, row.shard, row.n))
+        keys.append(np.cumsum(np.frombuffer(expand(row.minimisers), np.uint64), dtype=np.uint64))
+        several.append(np.unpackbits(np.frombuffer(row.several, np.uint8), count=row.n).astype(bool))
+    if not rows:
+        return
+    keys, several = np.concatenate(keys), np.concatenate(several)
+    order = np.argsort(keys)
+    same = np.diff(keys[order]) == 0
+    several[order[1:][same]] = True
+    several[order[:-1][same]] = True
+    edges = np.cumsum([0, *(n for _, _, n in rows)])
+    bits = [np.packbits(several[a:b]).tobytes() for a, b in zip(edges, edges[1:], strict=False)]
+    yield pd.DataFrame({"pack": [r[0] for r in rows], "shard": [r[1] for r in rows], "several": bits})
+
+
+def _shared_pieces(window: int, common, shards: int):
+    """For every shard, the distinct pieces of a pack whose minimiser several documents have, and where they stand."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            pack = _Pack(row)
+            pieces = pack.pieces(window, common.value)
+            keys, which, edges = _keys(pieces["low"], shards)
+            several = np.zeros(len(keys), bool)
+            for found in row.found:
+                a, b = edges[found["shard"]], edges[found["shard"] + 1]
+                several[a:b] = np.unpackbits(np.frombuffer(found["several"], np.uint8), count=b - a)
+            own = np.flatnonzero(several[which])
+            yield _squeezed(pack, {c: v[own] for c, v in pieces.items()}, shards)
+
+    return read
+
+
+def _squeezed(pack: _Pack, pieces: dict[str, np.ndarray], shards: int) -> pd.DataFrame:
+    shard, ids = _shard(mixed(pieces["low"]), shards), pack.ids[pieces["text"]]
+    order = np.lexsort((ids, pieces["high"], pieces["low"], shard))
+    shard, ids, low, high, begin, end = (x[order] for x in (shard, ids, *(pieces[c] for c in ("low", "high", "begin", "end"))))
     new = np.ones(len(order), bool)
     new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-    has_text = np.fromiter((t is not None for t in text), bool, len(text))[order]
-    owner = np.cumsum(new) - 1
-    texts = np.empty(int(new.sum()), object)
-    texts[owner[has_text][::-1]] = text[order[has_text][::-1]]
-    kept = (low < _COMMON) | new | np.append(new[1:], True)
-    copies = np.bincount(owner[kept])
+    # Of common pieces only the first and last document matter.
+    kept = (low < _COMMON) | new | np.append(new[1:], True)[: len(new)]
+    copies = np.bincount((np.cumsum(new) - 1)[kept])
     squeeze, rows = zstandard.ZstdCompressor(level=1).compress, []
-    at_piece, at_copy = np.flatnonzero(new), np.cumsum(copies)
-    edges = np.flatnonzero(np.diff(shard[new], prepend=-1, append=-1))
-    ids, at = ids[kept], at[kept].astype(np.int32)
+    texts = [pack.joined[a:b] for a, b in zip(begin[new].tolist(), end[new].tolist(), strict=True)]
+    shard, low, high, length = shard[new], low[new], high[new], (end - begin)[new].astype(np.int32)
+    at_copy, ids, begin = np.append(0, np.cumsum(copies)), ids[kept], begin[kept].astype(np.int32)
+    edges = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else []
     for a, b in zip(edges, edges[1:], strict=False):
-        own = texts[a:b].tolist()
-        c, d = at_copy[a] - copies[a], at_copy[b - 1]
-        numbers = [low[at_piece[a:b]], high[at_piece[a:b]], np.fromiter(map(len, own), np.int32, b - a), copies[a:b].astype(np.int32), ids[c:d], at[c:d]]
-        rows.append((shard[at_piece[a]], squeeze(b"".join(own)), b - a, squeeze(b"".join(n.tobytes() for n in numbers))))
-    return pd.DataFrame(rows, columns=["shard", "text", "pieces", "numbers"])
+        c, d = at_copy[a], at_copy[b]
+        numbers = [low[a:b], high[a:b], length[a:b], copies[a:b].astype(np.int32), ids[c:d], begin[c:d]]
+        rows.append((pack.number, shard[a], b - a, squeeze(b"".join(texts[a:b])), squeeze(b"".join(n.tobytes() for n in numbers))))
+    return pd.DataFrame(rows, columns=["pack", "shard", "pieces", "texts", "numbers"])
 
 
 def _owners(texts: list[bytes], shard: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -221,109 +286,100 @@ def _owners(texts: list[bytes], shard: np.ndarray, first: np.ndarray, window: in
 
 
 def _copies(window: int):
-    """Where each document has strings of an earlier one; for common pieces, where a piece has them and since which document."""
+    """Where packs have strings of an earlier document; for common pieces, where a piece has them and since which document."""
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         expand, texts, columns = zstandard.ZstdDecompressor().decompress, [], []
-        for batch in batches:
-            for text, n, numbers in zip(batch["text"], batch["pieces"], batch["numbers"], strict=True):
-                text, numbers = expand(text), expand(numbers)
-                low, high = np.frombuffer(numbers, np.uint64, 2 * n).reshape(2, n)
-                length, copies = np.frombuffer(numbers, np.int32, 2 * n, 16 * n).reshape(2, n)
-                total = int(copies.sum())
-                ids = np.frombuffer(numbers, np.int64, total, 24 * n)
-                at = np.frombuffer(numbers, np.int32, total, 24 * n + 8 * total)
-                ends = np.cumsum(length)
-                texts += [text[e - m : e] for e, m in zip(ends.tolist(), length.tolist(), strict=True)]
-                columns.append((low, high, copies, ids, at))
+        for row in (row for batch in batches for row in batch.itertuples()):
+            text, numbers, n = expand(row.texts), expand(row.numbers), row.pieces
+            low, high = np.frombuffer(numbers, np.uint64, 2 * n).reshape(2, n)
+            length, copies = np.frombuffer(numbers, np.int32, 2 * n, 16 * n).reshape(2, n)
+            total = int(copies.sum())
+            ids = np.frombuffer(numbers, np.int64, total, 24 * n)
+            begin = np.frombuffer(numbers, np.int32, total, 24 * n + 8 * total)
+            ends = np.cumsum(length)
+            texts += [text[e - m : e] for e, m in zip(ends.tolist(), length.tolist(), strict=True)]
+            columns.append((low, high, length, copies, ids, begin, np.full(total, row.pack)))
         if not columns:
             return
-        low, high, copies, ids, at = map(np.concatenate, zip(*columns, strict=True))
+        low, high, length, copies, ids, begin, pack = map(np.concatenate, zip(*columns, strict=True))
         order = np.lexsort((high, low))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)
-        one = order[np.flatnonzero(new)]
+        one = order[new]
         number = np.empty(len(order), np.int64)
         number[order] = np.cumsum(new) - 1
         piece = np.repeat(number, copies)
         by_piece = np.argsort(piece, kind="stable")
-        piece, ids, at = piece[by_piece], ids[by_piece], at[by_piece]
+        piece, ids, begin, pack = piece[by_piece], ids[by_piece], begin[by_piece], pack[by_piece]
         starts = np.searchsorted(piece, np.arange(len(one)))
         first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
-        low, high = low[one], high[one]
-        # Shards of a single document have no copies of another one's strings.
-        shard = np.cumsum(np.append(True, low[1:] != low[:-1])) - 1
-        shard_starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        useful = np.minimum.reduceat(first, shard_starts) < np.maximum.reduceat(last, shard_starts)
-        chosen = np.flatnonzero(useful[shard])
-        if not len(chosen):
-            return
-        own = [texts[i] for i in one[chosen].tolist()]
-        sizes = np.cumsum(np.fromiter(map(len, own), np.int64, len(own)))
-        ends = np.flatnonzero(np.append(shard[chosen][1:] != shard[chosen][:-1], True)) + 1
-        a, runs = 0, []
+        low, high, length = low[one], high[one], length[one].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+        sizes = np.diff(np.append(starts, len(one)))
+        useful = np.minimum.reduceat(first, starts) < np.maximum.reduceat(last, starts)
+        # A piece that is alone in its shard has no other to be sorted with.
+        alone = starts[useful & (sizes == 1)]
+        runs = [(alone, np.zeros(len(alone), np.int64), length[alone] - window + 1, first[alone])]
+        shard = np.repeat(np.arange(len(starts)), sizes)
+        chosen = np.flatnonzero((useful & (sizes > 1))[shard])
+        shard, total = shard[chosen], np.append(0, np.cumsum(length[chosen]))
+        ends, a = np.flatnonzero(np.append(shard[1:] != shard[:-1], True)) + 1, 0
         while a < len(chosen):
-            goal = (sizes[a - 1] if a else 0) + _SORTED
-            b = ends[min(np.searchsorted(ends, max(np.searchsorted(sizes, goal), a + 1)), len(ends) - 1)]
-            found = _owners(own[a:b], shard[chosen[a:b]], first[chosen[a:b]], window)
+            b = ends[min(np.searchsorted(ends, max(np.searchsorted(total, total[a] + _SORTED), a + 1)), len(ends) - 1)]
+            found = _owners([texts[i] for i in one[chosen[a:b]].tolist()], shard[a:b], first[chosen[a:b]], window)
             runs.append((chosen[found[0] + a], *found[1:]))
             a = b
         run_piece, offset, strings, owner = map(np.concatenate, zip(*runs, strict=True))
         end = offset + strings - 1 + window
         common = low[run_piece] >= _COMMON
-        useful = common & (owner < last[run_piece])
+        for_all = common & (owner < last[run_piece])
         yield pd.DataFrame({
-            "shared": True, "doc_id": owner[useful], "low": low[run_piece[useful]].view(np.int64), "high": high[run_piece[useful]].view(np.int64),
-            "begin": offset[useful], "end": end[useful],
+            "shared": True, "pack": 0, "owner": owner[for_all], "low": low[run_piece[for_all]].view(np.int64),
+            "high": high[run_piece[for_all]].view(np.int64), "begin": offset[for_all], "end": end[for_all],
         })
         run = np.flatnonzero(~common)
-        begin, stop = np.searchsorted(piece, run_piece[run]), np.searchsorted(piece, run_piece[run], "right")
-        times = stop - begin
-        copy = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+        low_copy, high_copy = np.searchsorted(piece, run_piece[run]), np.searchsorted(piece, run_piece[run], "right")
+        times = high_copy - low_copy
+        copy = np.repeat(low_copy - np.cumsum(times) + times, times) + np.arange(times.sum())
         run = np.repeat(run, times)
         later = owner[run] < ids[copy]
         run, copy = run[later], copy[later]
-        yield pd.DataFrame({"shared": False, "doc_id": ids[copy], "low": 0, "high": 0, "begin": at[copy] + offset[run], "end": at[copy] + end[run]})
+        yield pd.DataFrame({
+            "shared": False, "pack": pack[copy], "owner": 0, "low": 0, "high": 0, "begin": begin[copy] + offset[run], "end": begin[copy] + end[run],
+        })
 
     return sort
 
 
 def _cut(window: int, common, shared):
-    """Every text without the bytes that earlier documents have."""
+    """Every text of a pack without the bytes that earlier documents have."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["bytes"].tolist()
-            for low, high in _chunks(texts):
-                part, edges = batch.iloc[low:high], np.cumsum([0, *map(len, texts[low:high])])
-                own = part["begins"].notna().to_numpy().nonzero()[0]
-                shift = np.repeat(edges[own], [len(part["begins"].iat[i]) for i in own])
-                begin = np.concatenate([np.empty(0, np.int64), *part["begins"].iloc[own]]) + shift
-                end = np.concatenate([np.empty(0, np.int64), *part["ends"].iloc[own]]) + shift
-                if len(shared.value):
-                    _, pieces = _pieces(texts[low:high], window, common.value)
-                    pieces = pieces[pieces["low"] >= _COMMON]
-                    found = pd.DataFrame({
-                        "low": pieces["low"].to_numpy().view(np.int64), "high": pieces["high"].to_numpy().view(np.int64),
-                        "begin": pieces["begin"].to_numpy(), "id": part["doc_id"].to_numpy()[pieces["text"]],
-                    }).merge(shared.value, on=["low", "high"])
-                    found = found[found["owner"] < found["id"]]
-                    begin = np.append(begin, found["begin"] + found["offset"])
-                    end = np.append(end, found["begin"] + found["end"])
-                size = int(edges[-1])
-                change = np.bincount(begin.astype(np.int64), minlength=size + 1) - np.bincount(end.astype(np.int64), minlength=size + 1)
-                gone = np.cumsum(change)[:size] > 0
-                starts = gone.copy()
-                starts[1:] &= ~gone[:-1]
-                filled = edges[:-1][np.diff(edges) > 0]
-                starts[filled] = gone[filled]
-                removed, spans = (np.append(0, np.cumsum(x))[edges] for x in (gone, starts))
-                data = np.frombuffer(b"".join(texts[low:high]), np.uint8)[~gone].tobytes()
-                kept = edges - removed
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "n_bytes": np.diff(edges), "n_removed": np.diff(removed), "n_spans": np.diff(spans),
-                    "kept": [data[a:b] for a, b in zip(kept, kept[1:], strict=False)],
-                })
+        for row in (row for batch in batches for row in batch.itertuples()):
+            pack = _Pack(row)
+            edges, size = pack.edges, int(pack.edges[-1])
+            begin, end = (np.empty(0, np.int64) if x is None else x.astype(np.int64) for x in (row.begins, row.ends))
+            if len(shared.value):
+                pieces = pack.pieces(window, common.value)
+                own = pieces["low"] >= _COMMON
+                found = pd.DataFrame({
+                    "low": pieces["low"][own].view(np.int64), "high": pieces["high"][own].view(np.int64),
+                    "at": pieces["begin"][own], "id": pack.ids[pieces["text"][own]],
+                }).merge(shared.value, on=["low", "high"])
+                found = found[found["owner"] < found["id"]]
+                begin, end = np.append(begin, found["at"] + found["begin"]), np.append(end, found["at"] + found["end"])
+            gone = np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
+            starts = gone.copy()
+            starts[1:] &= ~gone[:-1]
+            filled = edges[:-1][np.diff(edges) > 0]
+            starts[filled] = gone[filled]
+            removed, spans = (np.append(0, np.cumsum(x))[edges] for x in (gone, starts))
+            data, kept = np.frombuffer(pack.joined, np.uint8)[~gone].tobytes(), edges - removed
+            yield pd.DataFrame({
+                "doc_id": pack.ids, "n_bytes": np.diff(edges), "n_removed": np.diff(removed), "n_spans": np.diff(spans),
+                "kept": [data[a:b] for a, b in zip(kept.tolist(), kept[1:].tolist(), strict=False)],
+            })
 
     return cut
 
@@ -335,25 +391,30 @@ def without_copied_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     n_spans (runs of removed bytes) and kept (the remaining bytes, which may cut
     through a character). Strings are judged on the input and never cross
     documents. A null text is empty. Texts with a null doc_id are kept whole and
-    no other text is compared with them. doc_id tells texts apart: rows that repeat
-    one are taken as copies and don't count as each other's. Other columns are ignored.
+    no other text is compared with them. Rows that share a doc_id don't count as
+    each other's copies. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
-    known = texts.where("doc_id is not null")
-    size = known.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
+    packs = materialize(texts.mapInPandas(_packed_texts, _PACKS))
+    size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TASK)
-    common = spark.sparkContext.broadcast(Common(_common_seeds(known)))
-    pieces = known.mapInPandas(_packed(window, common, shards), "shard int, text binary, pieces int, numbers binary")
-    found = materialize(pieces.repartitionById(shards, F.col("shard")).select("text", "pieces", "numbers").mapInPandas(_copies(window), _FOUND))
+    broadcast = spark.sparkContext.broadcast
+    common = broadcast(Common(_common_seeds(texts)))
+
+    minimisers = packs.mapInPandas(_minimisers(window, common, shards), "pack long, shard int, n int, minimisers binary, several binary")
+    repeated = minimisers.repartitionById(shards, F.col("shard")).mapInPandas(_repeated, "pack long, shard int, several binary")
+    repeated = repeated.groupBy("pack").agg(F.collect_list(F.struct("shard", "several")).alias("found"))
+    pieces = packs.join(repeated, "pack").mapInPandas(
+        _shared_pieces(window, common, shards), "pack long, shard int, pieces int, texts binary, numbers binary"
+    )
+    found = materialize(pieces.repartitionById(shards, F.col("shard")).mapInPandas(_copies(window), _FOUND))
     # Bounded by the number of common minimisers, which come from a bounded sample.
-    shared = found.where("shared").select("low", "high", F.col("begin").alias("offset"), "end", F.col("doc_id").alias("owner")).toPandas()
-    own = found.where("not shared").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
-    own = broadcast_if_small(materialize(own.select("doc_id", F.col("found.begin").alias("begins"), F.col("found.end").alias("ends"))))
-    unnamed = -(1 << 63)
-    joined = texts.join(own, "doc_id", "left").withColumn("doc_id", F.coalesce("doc_id", F.lit(unnamed)))
-    kept = joined.mapInPandas(
-        _cut(window, common, spark.sparkContext.broadcast(shared)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    shared = found.where("shared").select("low", "high", "begin", "end", "owner").toPandas()
+    places = found.where("not shared").groupBy("pack").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
+    places = places.select("pack", F.col("found.begin").alias("begins"), F.col("found.end").alias("ends"))
+    kept = packs.join(places, "pack", "left").mapInPandas(
+        _cut(window, common, broadcast(shared)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
-    return kept.withColumn("doc_id", F.when(F.col("doc_id") != unnamed, F.col("doc_id")))
+    return kept.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
