@@ -32,13 +32,13 @@ from marginlens.sources.runtime import ship_package
 # Bytes of the substrings that a minimiser is chosen from.
 _SEED = 20
 # Bytes of text that are hashed together, packed together, and sorted together.
-_CHUNK, _PACK, _SORTED = 250_000, 8_000_000, 250_000
+_CHUNK, _PACK, _SORTED = 250_000, 8_000_000, 1_000_000
 # Bytes of documents for each shard task.
 _TASK = 8_000_000
 _SAMPLED_DOCUMENTS = 4_000
 _COMMON = np.uint64(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
-_FILTER = np.uint64((1 << 22) - 1)
+_FILTER = np.uint64((1 << 19) - 1)
 _NO_ID = -(1 << 63)
 _PACKS = "pack long, ids binary, lengths binary, texts binary"
 _FOUND = "shared boolean, pack long, owner long, low long, high long, begin int, end int"
@@ -116,7 +116,9 @@ class _Pack:
                 reach += step
             if not len(least):
                 continue
-            begin = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, edges[edges < len(least)]]))
+            new = np.append(True, least[1:] != least[:-1])
+            new[edges[edges < len(least)]] = True
+            begin = np.flatnonzero(new)
             text = np.searchsorted(edges, begin, "right") - 1
             end = np.minimum(np.append(begin[1:], len(least)), edges[text + 1] - window + 1) + window - 1
             own = (end - begin >= window) & (self.ids[a + text] != _NO_ID)
