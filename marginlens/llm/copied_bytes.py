@@ -30,7 +30,7 @@ from marginlens.operators.ordering import materialize
 from marginlens.sources.runtime import ship_package
 
 # Bytes of the substrings that a minimiser is chosen from.
-_SEED = 20
+_SEED = 28
 # Bytes of text that are hashed together, packed together, and sorted together.
 _CHUNK, _PACK, _SORTED = 250_000, 8_000_000, 1_000_000
 # Bytes of documents for each shard task.
@@ -178,6 +178,11 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Differences of sorted keys, byte by byte. 48 bits of a key do: two that agree in them only cost some work."""
+    return np.diff(keys >> np.uint64(16), prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def _minimisers(window: int, common, shards: int):
     """The minimisers of every pack, by shard, and whether several of its documents have them."""
 
@@ -192,7 +197,7 @@ def _minimisers(window: int, common, shards: int):
             np.maximum.at(last, which, pieces["text"])
             several = first < last
             rows = [
-                (pack.number, i, b - a, squeeze(np.diff(keys[a:b], prepend=np.uint64(0)).tobytes()), np.packbits(several[a:b]).tobytes())
+                (pack.number, i, b - a, squeeze(_steps(keys[a:b])), np.packbits(several[a:b]).tobytes())
                 for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b
             ]
             yield pd.DataFrame(rows, columns=["pack", "shard", "n", "minimisers", "several"])
@@ -205,7 +210,8 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     expand, rows, keys, several = zstandard.ZstdDecompressor().decompress, [], [], []
     for row in (row for batch in batches for row in batch.itertuples()):
         rows.append((row.pack, row.shard, row.n))
-        keys.append(np.cumsum(np.frombuffer(expand(row.minimisers), np.uint64), dtype=np.uint64))
+        steps = np.frombuffer(expand(row.minimisers), np.uint8).reshape(8, -1).T.copy()
+        keys.append(np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64))
         several.append(np.unpackbits(np.frombuffer(row.several, np.uint8), count=row.n).astype(bool))
     if not rows:
         return
