@@ -19,6 +19,7 @@ from marginlens.functions.display import blank_if_null, date_text, item_number_t
 from marginlens.functions.parsing import MARGIN_COLUMNS, MONEY_COLUMNS
 from marginlens.operators.cleaning import is_report_category
 from marginlens.operators.ordering import with_positions
+from marginlens.operators.rosters import MONTH
 from marginlens.sources.headers import header_role, report_header
 
 ATTIC, BASEMENT = "Attic", "Basement"
@@ -77,10 +78,10 @@ def _rank_number() -> Column:
     return F.when(F.col("category") == ATTIC, F.col("gross_sales_ttm")).otherwise(F.col("opp_to_floor"))
 
 
-def shown_lines(book: DataFrame, *names: str) -> DataFrame:
+def shown_lines(book: DataFrame, *names: str, month: Sequence[str] = MONTH) -> DataFrame:
     """Every Basement and Attic line as the sheets show it, with `names` and the value that ranks it."""
     return book.where(is_report_category()).select(
-        "extract_month", *names, "category", "line_id", _rank_number().alias("rank_value"), *display_columns()
+        *month, *names, "category", "line_id", _rank_number().alias("rank_value"), *display_columns()
     )
 
 
@@ -134,6 +135,7 @@ def sheet_rows(
     first_col: str,
     summaries: DataFrame | None = None,
     order_cols: Sequence[str] = (),
+    month: Sequence[str] = MONTH,
 ) -> DataFrame:
     """Rows of every sheet of every recipient's workbook.
 
@@ -143,9 +145,10 @@ def sheet_rows(
     category has no rep rows; detail sheets always have their header row.
 
     Details without row_pos all get row_no 2; order_cols then names the columns
-    to keep beside the texts, so that a later sort can order them.
+    to keep beside the texts, so that a later sort can order them. `month` are the
+    columns that workbooks are kept apart by, beside the recipient.
     """
-    keys = ["extract_month", recipient_col]
+    keys = [*month, recipient_col]
     sheets = (
         [("Basement Summary", BASEMENT), ("Attic Summary", ATTIC)] if summaries is not None else []
     ) + [("Basement", BASEMENT), ("Attic", ATTIC)]
@@ -199,14 +202,16 @@ def sheet_cells(rows: DataFrame, recipient_col: str) -> DataFrame:
 SHEET_COLUMNS = len(DETAIL_COLUMNS) + 1
 
 
-def column_widths(rows: DataFrame, recipient_col: str, kind: str, width_cols: int = SHEET_COLUMNS) -> DataFrame:
+def column_widths(
+    rows: DataFrame, recipient_col: str, kind: str, width_cols: int = SHEET_COLUMNS, month: Sequence[str] = MONTH
+) -> DataFrame:
     """Width per recipient, sheet and column: longest text (header included), plus padding, capped.
 
     Aggregates max(length) of every column position in one pass over the sheet
     rows, then unpivots, instead of exploding every cell. No sheet may have more
     than width_cols columns. The sheet's extent comes along as last_row and last_col.
     """
-    keys = ["extract_month", recipient_col, "sheet_no", "sheet"]
+    keys = [*month, recipient_col, "sheet_no", "sheet"]
     aggs = [F.max(F.length(F.try_element_at("texts", F.lit(i + 1)))).alias(f"w{i + 1}") for i in range(width_cols)]
     heads = [
         F.max(F.when(F.col("row_no") == 1, F.try_element_at("texts", F.lit(i + 1)))).alias(f"h{i + 1}") for i in range(width_cols)
@@ -229,7 +234,7 @@ def column_widths(rows: DataFrame, recipient_col: str, kind: str, width_cols: in
     w = F.col("c.w")
     width = F.when(F.col("c.header") == "Item Desc", F.least(w + 12, F.lit(50))).otherwise(F.least(w + 2, F.lit(30)))
     return stacked.select(
-        "extract_month",
+        *month,
         F.lit(kind).alias("recipient_kind"),
         F.col(recipient_col).alias("recipient"),
         "sheet_no",
@@ -249,7 +254,7 @@ def column_letters(n: Column) -> Column:
     return F.when(n <= 26, one).otherwise(two)
 
 
-def sheet_layout(widths: DataFrame) -> DataFrame:
+def sheet_layout(widths: DataFrame, month: Sequence[str] = MONTH) -> DataFrame:
     """Alignment, number format, width, frozen cell and filter range of every sheet column of `column_widths`."""
     role = header_role(F.col("header"))
     align = F.when(role.isin("sales", "opp", "margin"), F.lit("right")).otherwise(F.lit("left"))
@@ -257,7 +262,7 @@ def sheet_layout(widths: DataFrame) -> DataFrame:
     freeze = F.when(~F.col("sheet").endswith("Summary"), F.lit("G2"))
     filter_range = F.concat(F.lit("A1:"), column_letters(F.col("last_col")), F.col("last_row").cast("string"))
     return widths.select(
-        "extract_month",
+        *month,
         "recipient_kind",
         "recipient",
         "sheet",
@@ -272,16 +277,18 @@ def sheet_layout(widths: DataFrame) -> DataFrame:
     )
 
 
-def row_limit_check(recipients: DataFrame, recipient_col: str, details: DataFrame, kind: str) -> DataFrame:
+def row_limit_check(
+    recipients: DataFrame, recipient_col: str, details: DataFrame, kind: str, month: Sequence[str] = MONTH
+) -> DataFrame:
     """Data rows per detail sheet of every recipient (empty sheets included) and whether it is over the limit."""
-    counts = details.groupBy("extract_month", recipient_col, "category").agg(F.count(F.lit(1)).alias("_n"))
+    counts = details.groupBy(*month, recipient_col, "category").agg(F.count(F.lit(1)).alias("_n"))
     both = recipients.select(
-        "extract_month", recipient_col, F.explode(F.array(F.lit(BASEMENT), F.lit(ATTIC))).alias("category")
+        *month, recipient_col, F.explode(F.array(F.lit(BASEMENT), F.lit(ATTIC))).alias("category")
     )
-    joined = both.join(counts, ["extract_month", recipient_col, "category"], "left")
+    joined = both.join(counts, [*month, recipient_col, "category"], "left")
     rows = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     return joined.select(
-        "extract_month",
+        *month,
         F.lit(kind).alias("recipient_kind"),
         F.col(recipient_col).alias("recipient"),
         F.col("category").alias("sheet"),

@@ -133,19 +133,20 @@ def ambiguous_manager_names(eligible: DataFrame, keys: Sequence[str] = MONTH) ->
     )
 
 
-def manager_book(report: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Report lines fanned out to every eligible manager whose name they carry.
+def manager_book(
+    report: DataFrame, eligible: DataFrame, keys: Sequence[str] = MONTH, by: str = "manager_name"
+) -> DataFrame:
+    """Report lines fanned out to every eligible manager whose name they carry, or whose email with by="manager_email".
 
-    Lines are selected by manager name (so two emails sharing a name each get
-    both sets of lines). The roster side is one row per manager and month and
+    By name, two emails sharing a name each get both sets of lines. The roster side is one row per manager and month and
     is broadcast after a size check, which keeps a manager with a large share
     of the lines from skewing a shuffled join.
     """
     roster = broadcast_if_small(
-        eligible.select("extract_month", "manager_name", F.col("manager_email").alias("_roster_email"))
+        eligible.select(*keys, by, F.col("manager_email").alias("_roster_email"))
     )
     return (
-        report.join(roster, ["extract_month", "manager_name"])
+        report.join(roster, [*keys, by])
         .withColumn("line_manager_email", F.col("manager_email"))
         .withColumn("manager_email", F.col("_roster_email"))
         .drop("_roster_email")

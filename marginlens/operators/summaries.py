@@ -9,10 +9,13 @@ by the number of reps or items of one recipient.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.operators.cleaning import REPORT_CATEGORIES, is_report_category
+from marginlens.operators.rosters import MONTH
 
 ATTIC, BASEMENT = "Attic", "Basement"
 
@@ -31,34 +34,36 @@ def rank_value(category: Column | None = None) -> Column:
 # ---------------------------------------------------------------- managers
 
 
-def _manager_rep_sums(report: DataFrame, eligible: DataFrame, with_target: bool) -> DataFrame:
-    """Per month, roster manager, category and rep name: summed measures of the manager's lines."""
+def _manager_rep_sums(report: DataFrame, eligible: DataFrame, with_target: bool, keys: Sequence[str], by: str) -> DataFrame:
+    """Per keys, roster manager, category and rep name: summed measures of the manager's lines, matched on `by`."""
     lines = report.where(is_report_category() & F.col("sales_rep_name").isNotNull())
     measures = [_sum_long("gross_sales_ttm", "gross_sales_ttm"), _sum_long("opp_to_floor", "opp_to_floor")]
     if with_target:
         measures.append(_sum_long("opp_to_target", "opp_to_target"))
-    sums = lines.groupBy("extract_month", "manager_name", "category", "sales_rep_name").agg(*measures)
-    roster = eligible.select("extract_month", "manager_name", "manager_email")
-    return sums.join(roster, ["extract_month", "manager_name"])
+    sums = lines.groupBy(*keys, by, "category", "sales_rep_name").agg(*measures)
+    roster = eligible.select(*keys, *dict.fromkeys([by, "manager_email"]))
+    return sums.join(roster, [*keys, by])
 
 
-def _rank_reps(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("extract_month", "manager_email", "category").orderBy(
+def _rank_reps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*keys, "manager_email", "category").orderBy(
         F.desc(rank_value()), F.asc("sales_rep_name")
     )
     return df.withColumn("row_pos", F.row_number().over(w))
 
 
-def manager_summary(report: DataFrame, eligible: DataFrame) -> DataFrame:
-    sums = _manager_rep_sums(report, eligible, with_target=False)
-    return _rank_reps(sums).select(
-        "extract_month", "manager_email", "category", "sales_rep_name", "gross_sales_ttm", "opp_to_floor", "row_pos"
+def manager_summary(
+    report: DataFrame, eligible: DataFrame, keys: Sequence[str] = MONTH, by: str = "manager_name"
+) -> DataFrame:
+    sums = _manager_rep_sums(report, eligible, with_target=False, keys=keys, by=by)
+    return _rank_reps(sums, keys).select(
+        *keys, "manager_email", "category", "sales_rep_name", "gross_sales_ttm", "opp_to_floor", "row_pos"
     )
 
 
-def manager_summary_totals(summary: DataFrame) -> DataFrame:
+def manager_summary_totals(summary: DataFrame, keys: Sequence[str] = MONTH) -> DataFrame:
     """Summary rows plus one Total row per manager, month and category that has rep rows."""
-    keys = ["extract_month", "manager_email", "category"]
+    keys = [*keys, "manager_email", "category"]
     totals = summary.groupBy(*keys).agg(
         F.sum("gross_sales_ttm").cast("long").alias("gross_sales_ttm"),
         F.sum("opp_to_floor").cast("long").alias("opp_to_floor"),
@@ -70,12 +75,14 @@ def manager_summary_totals(summary: DataFrame) -> DataFrame:
     return reps.unionByName(total_rows)
 
 
-def manager_email_summary(report: DataFrame, eligible: DataFrame) -> DataFrame:
-    sums = _manager_rep_sums(report, eligible, with_target=True)
+def manager_email_summary(
+    report: DataFrame, eligible: DataFrame, keys: Sequence[str] = MONTH, by: str = "manager_name"
+) -> DataFrame:
+    sums = _manager_rep_sums(report, eligible, with_target=True, keys=keys, by=by)
     basement = F.col("category") == BASEMENT
-    ranked = _rank_reps(sums)
+    ranked = _rank_reps(sums, keys)
     return ranked.select(
-        "extract_month",
+        *keys,
         "manager_email",
         "category",
         "sales_rep_name",

@@ -396,10 +396,3 @@ def category_label_model(spark: SparkSession, base: str) -> DataFrame:
     from marginlens.operators import labels
 
     return labels.category_label_model(current(spark, base))
-
-
-def rvp_scoped_runs(spark: SparkSession, base: str) -> DataFrame:
-    """The monthly manager run for every regional VP scope at once."""
-    from marginlens.operators import scoped
-
-    return scoped.rvp_scoped_runs(current(spark, base), tables.exclusion_list(spark, base))

@@ -2,24 +2,25 @@
 
 A workbook is not splittable, so the scan parallelises by file: each task
 parses its files' first sheets with mapInArrow and emits one text row per data
-row. Landing validates each file's header row, writes accepted lines to a lines
-table partitioned by extract month and file, and records every file's outcome.
-Both tables are written with dynamic partition overwrite keyed by file, and
-files already recorded are skipped, so a rerun or a restart after a stop lands
-every file exactly once.
+row. Landing parses every new file once, checks its header row, and appends the
+lines of valid files to a table partitioned by extract month. The outcome of every file
+is written last. Lines count only once their file's outcome is there, and files
+with an outcome are skipped, so a rerun or a restart after a stop lands every
+file exactly once. A file that can't be read is rejected alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import zipfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marginlens.operators.ordering import materialize
+from marginlens.sources.files import exists
 from marginlens.sources.headers import CANONICAL_COLUMNS, REQUIRED_COLUMNS, header_to_name, schema_check
 from marginlens.sources.runtime import ship_package
 
@@ -52,7 +53,8 @@ SERIAL_EPOCH = dt.date(1899, 12, 30)
 SCAN_SCHEMA = "path string, sheet_row int, " + ", ".join(
     f"{c} {'date' if c == 'last_trans_date' else 'string'}" for c in CANONICAL_COLUMNS
 )
-HEADER_SCHEMA = "path string, col_pos int, header string"
+# A file's header row, or why it can't be read, comes as a row of its own without a sheet_row.
+PARSED_SCHEMA = f"{SCAN_SCHEMA}, headers array<struct<col_pos: int, header: string>>, error string"
 
 
 def _serial_date(text: str | None) -> dt.date | None:
@@ -67,87 +69,60 @@ def _serial_date(text: str | None) -> dt.date | None:
             return None
 
 
-def _readable_rows(content: bytes) -> Iterator[tuple[int, dict]]:
-    """Rows of the first sheet; none when the file is not a readable workbook, so that it is rejected alone."""
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from marginlens.sources.xlsx import read_first_sheet
 
-    try:
-        yield from list(read_first_sheet(content))
-    except (zipfile.BadZipFile, KeyError, ValueError, SyntaxError):
-        return
-
-
-def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mapping = header_to_name()
-    markers = set(NULL_MARKERS)
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            out: dict[str, list] = {"path": [], "sheet_row": []}
-            for c in CANONICAL_COLUMNS:
-                out[c] = []
-            positions: dict[str, int] = {}
-            for row_no, cells in _readable_rows(content):
-                if not positions and row_no == 1:
-                    for col, text in sorted(cells.items()):
-                        name = mapping.get(text)
-                        if name and name not in positions:
-                            positions[name] = col
-                    continue
-                if not any(t != "" for t in cells.values()):
-                    continue
-                out["path"].append(path)
-                out["sheet_row"].append(row_no)
-                for name in CANONICAL_COLUMNS:
-                    col = positions.get(name)
-                    text = cells.get(col) if col else None
-                    if text is not None and text in markers:
-                        text = None
-                    out[name].append(_serial_date(text) if name == "last_trans_date" else text)
-                if len(out["path"]) >= 4096:
-                    yield _scan_batch(out)
-                    out = {k: [] for k in out}
-            if out["path"]:
-                yield _scan_batch(out)
-
-
-def _scan_batch(out: dict[str, list]) -> pa.RecordBatch:
-    arrays = [pa.array(out["path"], pa.string()), pa.array(out["sheet_row"], pa.int32())]
-    names = ["path", "sheet_row"]
-    for c in CANONICAL_COLUMNS:
-        arrays.append(pa.array(out[c], pa.date32() if c == "last_trans_date" else pa.string()))
-        names.append(c)
-    return pa.RecordBatch.from_arrays(arrays, names=names)
-
-
-def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, cols, heads = [], [], []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for row_no, cells in _readable_rows(content):
-                if row_no == 1:
-                    for col, text in sorted(cells.items()):
-                        paths.append(path)
-                        cols.append(col)
-                        heads.append(text)
-                break
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(cols, pa.int32()), pa.array(heads, pa.string())],
-            names=["path", "col_pos", "header"],
-        )
+            try:
+                rows, error = list(read_first_sheet(content)), None
+            except Exception as e:  # whatever is wrong with a file, the others are read
+                rows, error = [], f"{type(e).__name__}: {e}"
+            head = dict(rows[0][1]) if rows and rows[0][0] == 1 else {}
+            positions: dict[str, int] = {}
+            for col, text in sorted(head.items()):
+                if text in mapping:
+                    positions.setdefault(mapping[text], col)
+            headers = [{"col_pos": col, "header": text} for col, text in sorted(head.items())]
+            out = [{"path": path, "headers": headers, "error": error}]
+            for row_no, cells in rows:
+                if row_no > 1 and any(cells.values()):
+                    out.append({"path": path, "sheet_row": row_no, **{name: _value(name, cells.get(col)) for name, col in positions.items()}})
+                if len(out) >= 4096:
+                    yield pa.RecordBatch.from_pylist(out, _PARSED)
+                    out = []
+            if out:
+                yield pa.RecordBatch.from_pylist(out, _PARSED)
+
+
+_PARSED = pa.schema([
+    ("path", pa.string()),
+    ("sheet_row", pa.int32()),
+    *((c, pa.date32() if c == "last_trans_date" else pa.string()) for c in CANONICAL_COLUMNS),
+    ("headers", pa.list_(pa.struct([("col_pos", pa.int32()), ("header", pa.string())]))),
+    ("error", pa.string()),
+])
+
+
+def _value(name: str, text: str | None) -> dt.date | str | None:
+    if text is None or text in _MARKERS:
+        return None
+    return _serial_date(text) if name == "last_trans_date" else text
 
 
-def workbook_scan(files: DataFrame) -> DataFrame:
-    """One text row per non-blank data row of every file's first sheet, headers mapped to canonical names."""
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_scan_batches, SCAN_SCHEMA)
+_MARKERS = frozenset(NULL_MARKERS)
 
 
-def workbook_headers(files: DataFrame) -> DataFrame:
-    """The header row of every file's first sheet: (path, col_pos, header)."""
+def parsed_workbooks(files: DataFrame) -> DataFrame:
+    """Rows of every file's first sheet, headers mapped to canonical names, and one row per file with its header row or error."""
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_header_batches, HEADER_SCHEMA)
+    return files.select("path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+
+
+def workbook_scan(files: DataFrame) -> DataFrame:
+    """One text row per non-blank data row of every file's first sheet, headers mapped to canonical names."""
+    return parsed_workbooks(files).where(F.col("sheet_row").isNotNull()).drop("headers", "error")
 
 
 def inbox_month(path_col: str = "path"):
@@ -156,83 +131,79 @@ def inbox_month(path_col: str = "path"):
     return F.when(ym != "", F.to_date(F.concat(ym, F.lit("-01"))))
 
 
-def file_id(path_col: str = "path"):
-    """A stable partition key per file path."""
-    return F.concat(F.lit("f"), F.lower(F.hex(F.xxhash64(F.col(path_col)))))
-
-
 def stable_line_id(path_col: str = "path", row_col: str = "sheet_row"):
     """A line identity stable across reruns, from the file path and the sheet row."""
     return F.xxhash64(F.col(path_col), F.col(row_col))
 
 
+def in_sheet_order(lines: DataFrame) -> DataFrame:
+    """lines with a line_id that follows the files' paths, then the rows of the sheet."""
+    # One task orders the files: one short row for each.
+    files = lines.select("source_file").distinct().withColumn("_file", F.row_number().over(Window.orderBy("source_file")).cast("long"))
+    # A sheet has at most 2^20 rows.
+    return lines.join(files, "source_file").withColumn("line_id", F.shiftleft("_file", 21) + F.col("sheet_row")).select(lines.columns)
+
+
 STATUS_COLUMNS = ["path", "extract_month", "status", "lines", "missing_required"]
+_STATUS_SCHEMA = "path string, status string, lines long, missing_required array<string>, error string, landing string, extract_month date"
+_LINES_SCHEMA = (
+    "line_id long, source_file string, loaded_at timestamp_ntz, landing string, extract_month date, "
+    + SCAN_SCHEMA.removeprefix("path string, ")
+)
 
 
 def land_files(files: DataFrame, out_dir: str) -> None:
-    """Land the files of `files` not yet recorded under out_dir: lines/ and files/ tables."""
-    spark = files.sparkSession
-    status_path = os.path.join(out_dir, "files")
-    lines_path = os.path.join(out_dir, "lines")
-    new_files = files.select("path", "modified_at", "content")
-    if _exists(spark, status_path):
-        landed = spark.read.parquet(status_path).select("path")
-        new_files = new_files.join(landed, "path", "left_anti")
-
-    check = schema_check(workbook_headers(new_files), file_col="path")
-    scanned = workbook_scan(new_files)
-    valid = check.where(F.col("valid")).select("path")
-    lines = scanned.join(valid, "path", "left_semi").select(
-        stable_line_id().alias("line_id"),
-        F.col("path").alias("source_file"),
-        "sheet_row",
-        F.localtimestamp().alias("loaded_at"),
-        inbox_month().alias("extract_month"),
-        *CANONICAL_COLUMNS,
-        file_id().alias("file_id"),
-    )
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_month", "file_id")
-        .parquet(lines_path)
-    )
-    counts = scanned.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    status = (
-        new_files.select("path")
-        .join(check, "path", "left")
-        .join(counts, "path", "left")
-        .select(
+    """Land the files of `files` not yet recorded under out_dir: the tables lines and files there."""
+    spark, landing = files.sparkSession, uuid.uuid4().hex
+    new_files = files.select("path", "content")
+    if exists(spark, f"{out_dir}/files"):
+        new_files = new_files.join(_status(spark, out_dir).select("path"), "path", "left_anti")
+    parsed = materialize(parsed_workbooks(new_files))
+    heads = parsed.where(F.col("sheet_row").isNull()).select("path", "headers", "error")
+    check = schema_check(heads.select("path", F.inline("headers")), file_col="path")
+    counts = parsed.groupBy("path").agg(F.count("sheet_row").alias("_n"))
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    status = materialize(
+        heads.join(check, "path", "left").join(counts, "path").select(
             "path",
-            inbox_month().alias("extract_month"),
-            F.when(F.col("valid"), F.lit("landed")).otherwise(F.lit("rejected")).alias("status"),
-            F.when(F.col("valid"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lines"),
-            F.when(F.col("valid"), F.array().cast("array<string>"))
+            F.when(valid, "landed").otherwise("rejected").alias("status"),
+            F.when(valid, F.col("_n")).otherwise(0).alias("lines"),
+            F.when(valid, F.array().cast("array<string>"))
             .otherwise(F.coalesce(F.col("missing_required"), F.array(*map(F.lit, sorted(REQUIRED_COLUMNS)))))
             .alias("missing_required"),
-            file_id().alias("file_id"),
+            "error",
+            F.lit(landing).alias("landing"),
+            inbox_month().alias("extract_month"),
         )
     )
-    (
-        status.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_month", "file_id")
-        .parquet(status_path)
+    rows = parsed.where(F.col("sheet_row").isNotNull()).join(status.where("status = 'landed'").select("path"), "path", "left_semi")
+    lines = rows.select(
+        stable_line_id().alias("line_id"),
+        F.col("path").alias("source_file"),
+        "sheet_row",
+        F.localtimestamp().alias("loaded_at"),
+        *CANONICAL_COLUMNS,
+        F.lit(landing).alias("landing"),
+        inbox_month().alias("extract_month"),
     )
+    lines.write.mode("append").partitionBy("extract_month").parquet(f"{out_dir}/lines")
+    # The outcomes come last: only now do the lines count.
+    status.coalesce(1).write.mode("append").partitionBy("extract_month").parquet(f"{out_dir}/files")
+
+
+def _status(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(_STATUS_SCHEMA).parquet(f"{out_dir}/files")
 
 
 def landing_status(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
     """The recorded outcome of every file in `files`."""
-    status = spark.read.parquet(os.path.join(out_dir, "files"))
-    return status.join(files.select("path"), "path", "left_semi").select(*STATUS_COLUMNS)
+    return _status(spark, out_dir).join(files.select("path"), "path", "left_semi").select(*STATUS_COLUMNS)
 
 
 def landed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "lines")).drop("file_id")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Lines of all landed files; those that a stopped run left without an outcome don't count."""
+    landed = _status(spark, out_dir).where("status = 'landed'").select(F.col("path").alias("source_file"), "landing")
+    lines = spark.read.schema(_LINES_SCHEMA).parquet(f"{out_dir}/lines")
+    return lines.join(landed, ["source_file", "landing"], "left_semi").select(
+        "line_id", "source_file", "sheet_row", "loaded_at", *CANONICAL_COLUMNS, "extract_month"
+    )

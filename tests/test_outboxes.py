@@ -31,17 +31,18 @@ def test_rep_outbox_is_written_by_month_and_keeps_the_intended_address(spark, ba
         assert r.body_html.startswith("Dear ") and "see https://example.com/d: <table" in r.body_html
     months = {d for _, folders, _ in os.walk(tmp_path / "rep_outbox") for d in folders if d.startswith("extract_month=")}
     assert months == {f"extract_month={m}" for m, _ in reps}
-    saved = reports.latest_run(spark, str(tmp_path), "rep_outbox", "intended_to string")
+    saved = spark.read.parquet(f"{tmp_path}/rep_outbox")
     assert {(r.extract_month, r.intended_to) for r in saved.collect()} == reps.keys()
 
 
 def test_rep_workbooks_are_written_as_files_by_month(spark, base, tmp_path):
     books = reports.rep_workbooks(spark, base, str(tmp_path)).collect()
     files = {
-        (os.path.basename(folder), name): open(os.path.join(folder, name), "rb").read()
+        (*os.path.relpath(folder, tmp_path / "rep_workbook_files").split(os.sep), name): open(os.path.join(folder, name), "rb").read()
         for folder, _, names in os.walk(tmp_path / "rep_workbook_files") for name in names if name.endswith(".xlsx")
     }
-    assert books and {(str(b.extract_month), b.file_name) for b in books} == files.keys()
+    assert books and {(f"extract_month={b.extract_month}", b.sales_rep_email, b.file_name) for b in books} == files.keys()
+    assert len(files) == len(books)
     assert all(list(b.sheets) == ["Basement", "Attic"] for b in books)
     for b in books:
         assert bytes(b.content)[:2] == b"PK"

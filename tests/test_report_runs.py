@@ -27,12 +27,14 @@ def test_rerun_replaces_months_and_empty_scope_gives_zeros(spark, small, tmp_pat
     assert sum(r.ready for r in first) > 0
     files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".xlsx")]
     assert len(files) == sum(r.ready for r in first)
-    schema = "intended_to string, status string"
-    assert reports.latest_run(spark, out, "manager_outbox", schema).count() == sum(r.messages for r in first)
+    assert spark.read.parquet(f"{out}/manager_outbox").count() == sum(r.messages for r in first)
+    reports.manager_report_run(spark, small, out).collect()
+    messages = spark.read.parquet(f"{out}/manager_outbox").select("extract_month", "intended_to", "status")
+    assert messages.count() == messages.distinct().count() == sum(r.messages for r in first)
     again = reports.manager_report_run(spark, small, out, rvp_scope="nobody of this name").collect()
     assert {r.extract_month for r in again} == {r.extract_month for r in first}
     assert all(r.lines_kept == r.managers == r.messages == r.ready == 0 for r in again)
-    assert reports.latest_run(spark, out, "manager_outbox", schema).count() == 0
+    assert spark.read.schema("intended_to string").parquet(f"{out}/manager_outbox").count() == 0
 
 
 def test_a_failing_workbook_stops_no_other(spark):

@@ -10,7 +10,7 @@ from marginlens.plans import batch, reports
 
 def test_scoped_runs_match_single_scope_outbox(spark):
     base = data_dir("sf0.01")
-    runs = batch.rvp_scoped_runs(spark, base)
+    runs = reports.rvp_scoped_runs(spark, base)
     scope = runs.orderBy(F.desc("managers")).first().rvp_scope
     mine = {r.extract_month: r for r in runs.where(F.col("rvp_scope") == scope).collect()}
     box = reports.manager_outbox(spark, base, rvp_scope=scope)
