@@ -21,7 +21,7 @@ from marginlens.operators import cleaning, details, messages, outbox, rosters, s
 from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.plans import batch
-from marginlens.sources import extracts, files, tables
+from marginlens.sources import extracts, files, headers, tables, xlsx
 
 
 # Columns of the cleaned lines that outboxes need, and those of the workbooks.
@@ -116,6 +116,8 @@ class _Parts:
         order_cols = [*order_names, "rank_value", "line_id"]
         rows = details.sheet_rows(ready, recipient_col, lines, first_col, summary, order_cols, month)
         layout = details.sheet_layout(details.column_widths(rows, recipient_col, kind, month=month), month)
+        is_date = F.col("header") == headers.report_header("last_trans_date")
+        layout = layout.withColumn("number_format", F.when(is_date, xlsx.DATE_FORMAT).otherwise(F.col("number_format")))
         order = details.detail_order(*order_names)
         books = workbooks.build_workbooks(rows, layout, ready, recipient_col, sheets, order, month)
         names = F.array(*[F.lit(s) for s in sheets]).alias("sheets")

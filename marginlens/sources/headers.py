@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
+
 # Canonical column name and its spreadsheet header, in sheet column order.
 CANONICAL_HEADERS = [
     ("category", "Category"),
@@ -98,28 +100,33 @@ def header_role(header: Column) -> Column:
     )
 
 
-def header_roles(sheet_headers: DataFrame) -> DataFrame:
-    """Every header cell with its canonical name and measure role."""
-    return sheet_headers.select(
-        "source_file",
+def header_roles(sheet_headers: DataFrame, roles: DataFrame | None = None, file_col: str = "source_file") -> DataFrame:
+    """Every header cell with its canonical name and measure role.
+
+    Roles follow from the words in a header, which misleads for some: 'Shopper'
+    holds 'opp'. `roles`, a small table of (header, role) with one row for each
+    header, sets them for a run.
+    """
+    found = sheet_headers.select(
+        file_col,
         "col_pos",
         "header",
         canonical_name(F.col("header")).alias("canonical_name"),
         header_role(F.col("header")).alias("role"),
     )
+    if roles is None:
+        return found
+    given = broadcast_if_small(roles.select("header", F.col("role").alias("_given")))
+    return found.join(given, "header", "left").select(
+        file_col, "col_pos", "header", "canonical_name", F.coalesce("_given", "role").alias("role")
+    )
 
 
-def schema_check(sheet_headers: DataFrame, file_col: str = "source_file") -> DataFrame:
+def schema_check(sheet_headers: DataFrame, file_col: str = "source_file", roles: DataFrame | None = None) -> DataFrame:
     """Per file: required columns missing, whether any header is a measure, extra headers, validity."""
-    roles = sheet_headers.select(
-        file_col,
-        "col_pos",
-        "header",
-        canonical_name(F.col("header")).alias("canonical_name"),
-        header_role(F.col("header")).alias("role"),
-    )
+    cells = header_roles(sheet_headers, roles, file_col)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    per_file = roles.groupBy(file_col).agg(
+    per_file = cells.groupBy(file_col).agg(
         F.collect_set("canonical_name").alias("_present"),
         F.max((F.col("role") != "none").cast("int")).alias("_measures"),
         F.array_sort(

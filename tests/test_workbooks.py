@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from marginlens.operators.ordering import with_positions
 from marginlens.plans import batch, reports
-from marginlens.sources import extracts, xlsx
+from marginlens.sources import extracts, headers, xlsx
 
 
 def test_manager_workbook_cells_round_trip(spark):
@@ -30,6 +30,28 @@ def test_manager_workbook_cells_round_trip(spark):
         assert got == want
 
 
+def test_dates_are_date_cells():
+    writer = xlsx.WorkbookWriter()
+    writer.start_sheet("Dates", xlsx.SheetLayout(number_formats=[xlsx.DATE_FORMAT, None]))
+    rows = [["Last Trans. Date", "Text"], ["02/29/2024", "02/29/2024"], ["", "x"], ["01/05/1890", "1"], ["soon", "2"]]
+    for row in rows:
+        writer.add_row(row)
+    content = writer.finish()
+    shown = {(r, c): text for _, r, c, text in xlsx.read_workbook_cells(content)}
+    assert shown == {(r, c): text for r, row in enumerate(rows, 1) for c, text in enumerate(row, 1) if text}
+    stored = dict(xlsx.read_first_sheet(content))
+    assert stored[2] == {1: str((dt.date(2024, 2, 29) - dt.date(1899, 12, 30)).days), 2: "02/29/2024"}
+
+
+def test_roles_of_headers_can_be_set(spark):
+    cells = spark.createDataFrame([("f", 1, "Shopper"), ("f", 2, "Opp to Floor"), ("g", 1, "Shopper")], "source_file string, col_pos int, header string")
+    roles = spark.createDataFrame([("Shopper", "none")], "header string, role string")
+    found = {(r.source_file, r.col_pos): r.role for r in headers.header_roles(cells, roles).collect()}
+    assert found == {("f", 1): "none", ("f", 2): "opp", ("g", 1): "none"}
+    assert {r.role for r in headers.header_roles(cells).collect()} == {"opp"}
+    assert {r.source_file: r.has_measures for r in headers.schema_check(cells, roles=roles).collect()} == {"f": True, "g": False}
+
+
 def test_scan_reads_hand_written_sheet(spark):
     # a made-up extract: header row, one data row, one blank row, one row of markers
     rows = [
