@@ -8,14 +8,22 @@ where an operator checkpoints to split large groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions.parsing import MONEY_COLUMNS
 from marginlens.operators import cleaning, details, lines, rosters, summaries
 from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.sources import headers, tables
 
 
+# Columns of the cleaned lines that outboxes need, and those of the workbooks.
+SUMMARY_COLUMNS = ["extract_month", "line_id", "category", *rosters.MANAGER, *rosters.REP, *MONEY_COLUMNS]
+SHEET_COLUMNS = list(dict.fromkeys(SUMMARY_COLUMNS + details.DETAIL_COLUMNS))
+
+
 # ------------------------------------------------------------------ inputs
 
 
@@ -301,23 +309,30 @@ def rep_sheet_cells(spark: SparkSession, base: str) -> DataFrame:
     return details.sheet_cells(rep_sheet_rows(spark, base), "sales_rep_email")
 
 
+def _written_books(
+    spark: SparkSession, base: str, columns: Sequence[str], rvp_scope: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cleaned lines, written once with the given columns, and the rosters of eligible managers and reps."""
+    written, exclusions = materialize(report(spark, base, rvp_scope).select(*columns)), tables.exclusion_list(spark, base)
+    managers = rosters.eligible_managers(rosters.manager_roster(written), exclusions)
+    return written, materialize(managers), materialize(rosters.eligible_reps(rosters.rep_roster(written), exclusions))
+
+
 def _widths(spark: SparkSession, base: str) -> DataFrame:
     """Widths of every sheet; they do not depend on the order of the rows, so no positions are worked out."""
-    managers = details.sheet_rows(
-        eligible_manager_roster(spark, base),
+    written, managers, reps = _written_books(spark, base, SHEET_COLUMNS)
+    manager_rows = details.sheet_rows(
+        managers,
         "manager_email",
-        details.shown_lines(manager_book(spark, base), "manager_email", "sales_rep_name"),
+        details.shown_lines(rosters.manager_book(written, managers), "manager_email", "sales_rep_name"),
         "sales_rep_name",
-        manager_summary_totals(spark, base),
+        summaries.manager_summary_totals(summaries.manager_summary(written, managers)),
     )
-    reps = details.sheet_rows(
-        eligible_rep_roster(spark, base),
-        "sales_rep_email",
-        details.shown_lines(rep_book(spark, base), "sales_rep_email"),
-        "category",
+    rep_rows = details.sheet_rows(
+        reps, "sales_rep_email", details.shown_lines(rosters.rep_book(written, reps), "sales_rep_email"), "category"
     )
-    return details.column_widths(managers, "manager_email", "manager").unionByName(
-        details.column_widths(reps, "sales_rep_email", "rep")
+    return details.column_widths(manager_rows, "manager_email", "manager").unionByName(
+        details.column_widths(rep_rows, "sales_rep_email", "rep")
     )
 
 
@@ -335,18 +350,10 @@ def workbook_row_limit_check(spark: SparkSession, base: str) -> DataFrame:
 
 def row_limit_flags(spark: SparkSession, base: str, rvp_scope: str | None = None) -> DataFrame:
     """Detail rows per sheet of every eligible recipient, counted from the books without ordering them."""
-    m = details.row_limit_check(
-        eligible_manager_roster(spark, base, rvp_scope),
-        "manager_email",
-        manager_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
-        "manager",
-    )
-    r = details.row_limit_check(
-        eligible_rep_roster(spark, base, rvp_scope),
-        "sales_rep_email",
-        rep_book(spark, base, rvp_scope).where(cleaning.is_report_category()),
-        "rep",
-    )
+    written, managers, reps = _written_books(spark, base, SUMMARY_COLUMNS, rvp_scope)
+    written = written.where(cleaning.is_report_category())
+    m = details.row_limit_check(managers, "manager_email", rosters.manager_book(written, managers), "manager")
+    r = details.row_limit_check(reps, "sales_rep_email", rosters.rep_book(written, reps), "rep")
     return m.unionByName(r)
 
 

@@ -16,19 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marginlens.functions.parsing import MONEY_COLUMNS
 from marginlens.operators import cleaning, details, messages, outbox, rosters, scoped, summaries, workbooks
 from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.plans import batch
+from marginlens.plans.batch import SHEET_COLUMNS, SUMMARY_COLUMNS
 from marginlens.sources import extracts, files, headers, tables, xlsx
 
 
-# Columns of the cleaned lines that outboxes need, and those of the workbooks.
-SUMMARY_COLUMNS = ["extract_month", "line_id", "category", *rosters.MANAGER, *rosters.REP, *MONEY_COLUMNS]
-SHEET_COLUMNS = list(dict.fromkeys(SUMMARY_COLUMNS + details.DETAIL_COLUMNS))
-
-
 class _Parts:
     """The shared inputs of a report job: cleaned lines and eligible rosters.
 
@@ -124,14 +119,13 @@ class _Parts:
         return ready.join(books, keys).select(*keys, "file_name", names, "content", "error")
 
 
-def _parts(spark: SparkSession, base: str, rvp_scope: str | None, columns: Sequence[str] | None = None) -> _Parts:
-    """With `columns`, these columns of the cleaned lines are written once for all outputs; without, each reads the tables."""
-    report = batch.report(spark, base, rvp_scope)
-    return _Parts(materialize(report.select(*columns)) if columns else report, tables.exclusion_list(spark, base))
+def _parts(spark: SparkSession, base: str, rvp_scope: str | None, columns: Sequence[str]) -> _Parts:
+    """The given columns of the cleaned lines are written once, and all outputs read them from there."""
+    return _Parts(materialize(batch.report(spark, base, rvp_scope).select(*columns)), tables.exclusion_list(spark, base))
 
 
 def summary_html(spark: SparkSession, base: str) -> DataFrame:
-    p = _parts(spark, base, None)
+    p = _parts(spark, base, None, SUMMARY_COLUMNS)
     return messages.summary_html(
         p.managers,
         summaries.manager_email_summary(p.report, p.managers),
@@ -141,7 +135,7 @@ def summary_html(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_summary_html(spark: SparkSession, base: str) -> DataFrame:
-    p = _parts(spark, base, None)
+    p = _parts(spark, base, None, [*SUMMARY_COLUMNS, "item_name"])
     return messages.item_summary_html(p.reps, summaries.rep_item_summary(p.report, p.reps))
 
 
