@@ -694,3 +694,99 @@ checked AS (
 SELECT source_file, missing_required, has_measures, extra_headers, len(missing_required) = 0 AND has_measures AS valid
 FROM checked
 """
+
+_SOLD_CTE = f"""{CURRENT_CTE},
+sold AS (
+  SELECT extract_month, bill_to, {_item_display("item_no")} AS item, sum({_money("gross_sales_ttm")})::BIGINT AS sales,
+         count(*) FILTER (category = 'Attic') AS attic_lines, count(*) FILTER (category = 'Basement') AS basement_lines
+  FROM current_lines WHERE bill_to IS NOT NULL AND item_no IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER best AS rank, sum(sales) OVER (PARTITION BY extract_month, bill_to) AS total, sum(sales) OVER best - sales AS before
+  FROM sold WHERE sales > 0
+  WINDOW best AS (PARTITION BY extract_month, bill_to ORDER BY sales DESC, item ROWS UNBOUNDED PRECEDING)
+),
+key_items AS (SELECT * FROM ranked WHERE before * 100 < total * 80)"""
+
+KEY_VALUE_ITEMS_SQL = f"""
+WITH {_SOLD_CTE}
+SELECT extract_month, bill_to, item, rank::INTEGER AS rank, sales, sales::DOUBLE / total::DOUBLE AS share, attic_lines, basement_lines
+FROM key_items
+"""
+
+PEER_PRICE_LABELS_SQL = f"""
+WITH {_SOLD_CTE},
+lines AS (
+  SELECT line_id, extract_month, category, bill_to, channel, {_item_display("item_no")} AS item,
+         round_even({_number("comm_margin_ttm")} * 1000, 0)::HUGEINT AS margin
+  FROM current_lines
+  WHERE bill_to IS NOT NULL AND channel IS NOT NULL AND item_no IS NOT NULL AND {_number("comm_margin_ttm")} IS NOT NULL
+),
+peers AS (
+  SELECT a.line_id, count(b.line_id) AS peers, coalesce(sum(b.margin), 0) AS peer_total
+  FROM lines a LEFT JOIN lines b
+    ON a.extract_month = b.extract_month AND a.channel = b.channel AND a.item = b.item AND a.bill_to <> b.bill_to
+  GROUP BY a.line_id
+)
+SELECT line_id, l.extract_month, category, margin::DOUBLE / 1000 AS comm_margin_ttm, peers,
+       CASE WHEN peers > 0 THEN peer_total::DOUBLE / peers / 1000 END AS peer_margin, k.item IS NOT NULL AS key_item,
+       CASE WHEN peers = 0 THEN NULL WHEN margin * peers > peer_total AND k.item IS NOT NULL THEN 'Attic'
+            WHEN margin * peers < peer_total THEN 'Basement' ELSE 'Others' END AS derived_category
+FROM lines l JOIN peers USING (line_id)
+LEFT JOIN key_items k ON k.extract_month = l.extract_month AND k.bill_to = l.bill_to AND k.item = l.item
+"""
+
+UNDERPRICED_SPELLS_SQL = f"""
+WITH {CURRENT_CTE},
+pairs AS (
+  SELECT bill_to, {_item_display("item_no")} AS item, extract_month,
+         count(*) FILTER (category = 'Basement') AS basement, sum({_money("opp_to_floor")}) FILTER (category = 'Basement')::BIGINT AS opp
+  FROM current_lines WHERE bill_to IS NOT NULL AND item_no IS NOT NULL GROUP BY ALL
+),
+low AS (SELECT * FROM pairs WHERE basement > 0),
+starts AS (SELECT * FROM low a WHERE NOT EXISTS (
+  FROM low b WHERE b.bill_to = a.bill_to AND b.item = a.item AND b.extract_month = a.extract_month - INTERVAL 1 MONTH)),
+ends AS (SELECT * FROM low a WHERE NOT EXISTS (
+  FROM low b WHERE b.bill_to = a.bill_to AND b.item = a.item AND b.extract_month = a.extract_month + INTERVAL 1 MONTH)),
+spells AS (
+  SELECT s.bill_to, s.item, s.extract_month AS first_month, min(e.extract_month) AS last_month, s.opp AS first_opp, arg_min(e.opp, e.extract_month) AS last_opp
+  FROM starts s JOIN ends e ON s.bill_to = e.bill_to AND s.item = e.item AND e.extract_month >= s.extract_month GROUP BY ALL
+)
+SELECT bill_to, item, first_month, last_month, (date_diff('month', first_month, last_month) + 1)::INTEGER AS months, first_opp, last_opp,
+       CASE WHEN last_month = (SELECT max(extract_month) FROM current_lines) THEN 'open'
+            WHEN EXISTS (FROM pairs p WHERE p.bill_to = s.bill_to AND p.item = s.item AND p.extract_month = s.last_month + INTERVAL 1 MONTH)
+            THEN 'relabelled' ELSE 'absent' END AS outcome
+FROM spells s
+"""
+
+REPORTS_TO_CORRECT_SQL = f"""
+WITH sent AS (
+  SELECT period, recipient_kind, lower(trim(recipient_email)) AS recipient, max(attempted_at) AS sent_at
+  FROM send_attempts WHERE status = 'sent' AND recipient_kind IN ('manager', 'rep') GROUP BY ALL
+),
+file_names AS (
+  SELECT source_file, regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder, min(loaded_at) AS landed,
+         TRY_CAST(NULLIF(regexp_extract(source_file, '_v([0-9]+)\\.xlsx$', 1), '') AS INTEGER) AS version
+  FROM margin_lines GROUP BY source_file
+),
+replaced AS (
+  SELECT a.source_file, min(b.landed) AS replaced_at FROM file_names a LEFT JOIN file_names b ON a.folder = b.folder AND b.version > a.version
+  GROUP BY a.source_file
+),
+landed_lines AS (
+  SELECT DISTINCT ON (line_id) extract_month AS period, category, loaded_at, replaced_at, lower(trim(manager_email)) AS manager,
+         lower(trim(sales_rep_email)) AS rep, {_money("opp_to_floor")} AS opp, {_money("gross_sales_ttm")} AS sales
+  FROM margin_lines JOIN replaced USING (source_file)
+  WHERE manager_email IS NOT NULL AND category IN ('Attic', 'Basement')
+),
+figures AS (
+  SELECT period, recipient_kind, recipient, sent_at,
+         coalesce(sum(opp) FILTER (category = 'Basement' AND loaded_at <= sent_at AND (replaced_at IS NULL OR replaced_at > sent_at)), 0)::BIGINT AS sent_basement_opp,
+         coalesce(sum(opp) FILTER (category = 'Basement' AND replaced_at IS NULL), 0)::BIGINT AS basement_opp,
+         coalesce(sum(sales) FILTER (category = 'Attic' AND loaded_at <= sent_at AND (replaced_at IS NULL OR replaced_at > sent_at)), 0)::BIGINT AS sent_attic_sales,
+         coalesce(sum(sales) FILTER (category = 'Attic' AND replaced_at IS NULL), 0)::BIGINT AS attic_sales
+  FROM sent s JOIN landed_lines l USING (period)
+  WHERE s.recipient = CASE recipient_kind WHEN 'manager' THEN l.manager ELSE l.rep END GROUP BY ALL
+)
+SELECT * FROM figures WHERE sent_basement_opp <> basement_opp OR sent_attic_sales <> attic_sales
+"""

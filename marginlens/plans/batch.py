@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.parsing import MONEY_COLUMNS
-from marginlens.operators import cleaning, details, lines, rosters, summaries
+from marginlens.operators import cleaning, corrections, details, lines, pricing, rosters, summaries
 from marginlens.operators.ordering import materialize, shared_folder
 from marginlens.sources import headers, tables
 
@@ -274,6 +274,27 @@ def category_transitions(spark: SparkSession, base: str) -> DataFrame:
     return summaries.category_transitions(current(spark, base))
 
 
+# ------------------------------------------------------------------ prices and corrections
+
+
+def key_value_items(spark: SparkSession, base: str, share_pct: int = 80) -> DataFrame:
+    return pricing.key_value_items(current(spark, base), share_pct)
+
+
+def peer_price_labels(spark: SparkSession, base: str) -> DataFrame:
+    columns = ["line_id", "extract_month", "category", "bill_to", "channel", "item_no", "comm_margin_ttm", "gross_sales_ttm"]
+    written = materialize(current(spark, base).select(*columns))
+    return pricing.peer_price_labels(written, pricing.key_value_items(written))
+
+
+def underpriced_spells(spark: SparkSession, base: str) -> DataFrame:
+    return pricing.underpriced_spells(current(spark, base))
+
+
+def reports_to_correct(spark: SparkSession, base: str) -> DataFrame:
+    return corrections.reports_to_correct(tables.margin_lines(spark, base), tables.send_attempts(spark, base))
+
+
 # ------------------------------------------------------------------ details and sheets
 
 
