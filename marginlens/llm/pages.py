@@ -28,31 +28,57 @@ _INLINE = {
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _CONTENT = {"article", "main"}
-# Words of a class, id or role that tell what an element is for.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
-    r"subscribe|menu|nav|navigation|navbar|breadcrumbs?|header|footer|sidebar|widget|related|share|social|comments?|replies|search|"
-    r"complementary|contentinfo|login)(?:$|[^a-z])"
+# Words of a class, id or role that tell what an element is for, and words that such names may have besides. A name
+# with any other word says something else: 'share-buttons' are furniture, a 'share-price-report' is not.
+_FURNITURE_WORDS = set(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter "
+    "subscribe menu nav navigation navbar breadcrumb breadcrumbs header footer sidebar widget related share social comment comments reply "
+    "replies search complementary contentinfo login".split()
+)
+_PLAIN_WORDS = set(
+    "site page top bottom left right main primary secondary global list lists box bar wrap wrapper container section area block item items "
+    "link links button buttons slot unit inner outer post posts article articles story stories form text js".split()
 )
 _CONTENT_NAMES = re.compile(r"(?:^|[^a-z])(?:article|main|content|post|entry|story)(?:$|[^a-z])")
 
-# Invented labelled blocks: words, link density, the same of the block before and after,
-# inside a content element, inside page furniture; 1 for main text.
-LABELLED_BLOCKS = (
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (3, 1.0, 2, 1.0, 8, 0.0, 0, 1, 0),
-    (9, 0.0, 1, 1.0, 10, 0.0, 0, 1, 0), (25, 0.0, 4, 0.0, 60, 0.0, 0, 1, 0), (14, 0.1, 80, 0.0, 0, 0.0, 0, 1, 0),
-    (6, 0.0, 45, 0.0, 0, 0.0, 0, 1, 0), (40, 0.0, 30, 0.0, 35, 0.0, 1, 1, 0), (5, 0.0, 50, 0.0, 12, 0.0, 1, 1, 0),
-    (120, 0.0, 90, 0.0, 70, 0.0, 1, 1, 0), (4, 1.0, 60, 0.0, 3, 1.0, 1, 1, 0), (70, 0.0, 2, 1.0, 5, 0.0, 0, 1, 0),
-    (10, 0.0, 9, 0.0, 80, 0.0, 1, 0, 1), (80, 0.0, 10, 0.0, 60, 0.05, 1, 0, 1), (2, 0.0, 60, 0.0, 75, 0.0, 1, 0, 1),
-    (1, 0.0, 40, 0.0, 14, 0.0, 1, 0, 1), (45, 0.3, 70, 0.0, 90, 0.0, 1, 0, 1), (6, 1.0, 80, 0.0, 50, 0.0, 1, 0, 1),
-    (3, 0.0, 2, 0.0, 4, 0.0, 1, 0, 1), (300, 0.0, 1, 0.0, 6, 0.0, 1, 0, 1),
-    (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (1, 1.0, 0, 0.0, 60, 0.0, 0, 0, 0), (12, 0.9, 15, 1.0, 9, 0.8, 0, 0, 0),
-    (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (5, 0.0, 3, 0.0, 2, 1.0, 0, 0, 0), (30, 0.8, 20, 0.9, 25, 0.7, 0, 0, 0),
-    (60, 0.0, 8, 0.0, 70, 0.0, 0, 0, 1), (35, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (90, 0.05, 3, 1.0, 5, 0.0, 0, 0, 1),
-    (8, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (7, 0.0, 70, 0.0, 55, 0.0, 0, 0, 1), (25, 0.0, 30, 0.0, 28, 0.0, 0, 0, 1),
+
+def _names_furniture(names: str) -> bool:
+    """Whether any name of an element is made of words for page furniture."""
+    for name in names.replace('"', " ").replace("'", " ").split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & _FURNITURE_WORDS and words <= _FURNITURE_WORDS | _PLAIN_WORDS:
+            return True
+    return False
+
+
+# Invented pages, each as its blocks in order: words, link density, whether the block stands inside a content element
+# and inside page furniture, and whether it is main text.
+LABELLED_PAGES = (
+    # An article that fills the page from its first line to its last.
+    ((7, 0.0, 1, 0, 1), (45, 0.0, 1, 0, 1), (90, 0.05, 1, 0, 1), (3, 0.0, 1, 0, 1), (30, 0.0, 1, 0, 1)),
+    # Menu, article, footer of links.
+    ((1, 1.0, 0, 1, 0), (1, 1.0, 0, 1, 0), (9, 0.0, 1, 0, 1), (60, 0.0, 1, 0, 1), (2, 0.0, 1, 0, 1), (4, 1.0, 0, 1, 0), (2, 1.0, 0, 1, 0)),
+    # Lines that are links, between paragraphs of an article; asides and comments of many words.
+    ((1, 0.0, 1, 0, 1), (6, 1.0, 1, 0, 1), (40, 0.3, 1, 0, 1), (3, 1.0, 1, 0, 1), (35, 0.0, 1, 1, 0), (12, 0.0, 1, 0, 1), (70, 0.0, 0, 1, 0), (25, 0.0, 0, 1, 0)),
+    ((80, 0.0, 0, 1, 0), (5, 0.0, 1, 0, 1), (120, 0.0, 1, 0, 1), (14, 0.0, 0, 1, 0), (5, 0.0, 1, 1, 0), (2, 1.0, 1, 0, 1), (6, 0.0, 0, 1, 0)),
+    ((4, 1.0, 1, 0, 1), (2, 1.0, 1, 0, 1), (15, 0.8, 1, 0, 1), (2, 0.0, 1, 0, 1), (1, 0.0, 1, 0, 1), (8, 0.6, 1, 0, 1), (3, 0.0, 1, 0, 1), (1, 1.0, 1, 0, 1)),
+    ((2, 0.0, 1, 0, 1), (2, 0.0, 1, 0, 1), (5, 0.0, 1, 0, 1), (6, 0.0, 1, 0, 1), (25, 1.0, 1, 0, 1), (4, 0.0, 1, 0, 1), (3, 0.0, 0, 1, 0), (20, 0.0, 0, 1, 0)),
+    # Pages without elements for content or furniture.
+    ((1, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0), (60, 0.0, 0, 0, 1), (35, 0.1, 0, 0, 1), (90, 0.05, 0, 0, 1), (3, 1.0, 0, 0, 0)),
+    ((30, 0.8, 0, 0, 0), (12, 0.9, 0, 0, 0), (25, 0.0, 0, 0, 1), (20, 0.2, 0, 0, 1), (16, 0.9, 0, 0, 0), (9, 0.7, 0, 0, 0)),
+    ((2, 1.0, 0, 0, 0), (18, 0.0, 0, 0, 1), (8, 0.0, 0, 0, 1), (70, 0.0, 0, 0, 1), (40, 0.7, 0, 0, 0), (15, 0.0, 0, 0, 1), (28, 0.25, 0, 0, 1)),
+    ((5, 0.0, 0, 0, 1), (50, 0.0, 0, 0, 1), (7, 0.0, 0, 0, 1), (33, 0.0, 0, 0, 1), (6, 1.0, 0, 0, 0), (1, 1.0, 0, 0, 0)),
+    # Lists of links with short captions.
+    ((4, 0.0, 0, 0, 0), (3, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0), (5, 0.0, 0, 0, 0), (3, 1.0, 0, 0, 0), (6, 0.6, 0, 0, 0), (2, 0.0, 0, 0, 0)),
 )
 
 
+def _features(blocks: list[tuple]) -> list[tuple]:
+    """For each block of (words, link density, content, furniture): its own and its neighbours' words and link density, and where it stands."""
+    around = [(0, 0.0), *(b[:2] for b in blocks), (0, 0.0)]
+    return [(*b[:2], *before, *after, *b[2:4]) for before, b, after in zip(around, blocks, around[2:], strict=False)]
+
+
 def _grow(x: np.ndarray, y: np.ndarray, depth: int):
     """A decision tree: a share of main text, or (feature, cut, tree up to the cut, tree above)."""
     if depth == 0 or y.min() == y.max():
@@ -66,10 +92,11 @@ def _grow(x: np.ndarray, y: np.ndarray, depth: int):
     return feature, cut, _grow(x[low], y[low], depth - 1), _grow(x[~low], y[~low], depth - 1)
 
 
-def learn_blocks(labelled=LABELLED_BLOCKS, depth: int = 6):
-    """A decision tree from rows of features and a last 0/1 label."""
-    table = np.array(labelled, float)
-    return _grow(table[:, :-1], table[:, -1], depth)
+def learn_blocks(pages=LABELLED_PAGES, depth: int = 6):
+    """A decision tree from pages of labelled blocks, and from all parts of them, since a page may begin and end anywhere."""
+    parts = [page[a:b] for page in pages for a in range(len(page)) for b in range(a + 1, len(page) + 1)]
+    x = np.array([f for part in parts for f in _features(part)], float)
+    return _grow(x, np.array([b[4] for part in parts for b in part], float), depth)
 
 
 def _is_main(tree, features: tuple) -> bool:
@@ -125,7 +152,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             _, content, furniture = opened[-1] if opened else ("", 0, 0)
             names = " ".join(_NAMES.findall(tag[3])).lower()
             is_content = name in _CONTENT or bool(_CONTENT_NAMES.search(names))
-            is_furniture = name in _FURNITURE or bool(_FURNITURE_NAMES.search(names)) and name not in ("html", "body", *_CONTENT)
+            is_furniture = name in _FURNITURE or _names_furniture(names) and name not in ("html", "body", *_CONTENT)
             opened.append((name, int(content or is_content), int(furniture or is_furniture)))
     add(page[at:])
     close()
@@ -135,11 +162,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
 def main_text(page: str, tree) -> str:
     """The blocks of main text, joined by newlines."""
     blocks = text_blocks(page)
-    around = [("", 0, 0.0, 0, 0), *blocks, ("", 0, 0.0, 0, 0)]
-    return "\n".join(
-        b[0] for before, b, after in zip(around, blocks, around[2:], strict=False)
-        if _is_main(tree, (b[1], b[2], before[1], before[2], after[1], after[2], b[3], b[4]))
-    )
+    return "\n".join(b[0] for b, f in zip(blocks, _features([b[1:] for b in blocks]), strict=True) if _is_main(tree, f))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
