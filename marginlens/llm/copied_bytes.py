@@ -5,7 +5,8 @@ their short substrings. First only minimisers travel, to find those that several
 documents have. Then, for these alone, consecutive strings with the same minimiser
 travel as one piece to its shard. Each shard gets a suffix array by induced sorting;
 neighbours in it with a common prefix of `window` bytes or more are copies, and the
-first document that has them keeps them.
+first document that has them keeps them. Of equal texts only the first is looked at:
+all strings of the others are copies.
 
 Some passages stand in a great many documents. Their minimisers are learned from
 a sample, and for them only the first and last document travel; the findings,
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 
 from marginlens.llm.suffix_arrays import common_prefixes, suffix_arrays
 from marginlens.llm.words import bounded_sample, mixed
+from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ordering import materialize
 from marginlens.sources.runtime import ship_package
 
 # Bytes of the substrings that a minimiser is chosen from.
-_SEED = 28
+_SEED = 20
 # Bytes of text that are hashed together, packed together, and sorted together.
 _CHUNK, _PACK, _SORTED = 250_000, 8_000_000, 1_000_000
 # Bytes of documents for each shard task.
@@ -392,6 +394,23 @@ def _cut(window: int, common, shared):
     return cut
 
 
+def _first_of_equal(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that no document with a smaller doc_id has as a whole, and the result for all others."""
+    hashes = {"_a": F.xxhash64("bytes"), "_b": F.xxhash64(F.lit(1), "bytes")}
+    hashed = texts.withColumns(hashes)
+    several = hashed.where((F.col("doc_id") != _NO_ID) & (F.octet_length("bytes") >= window)).groupBy(*hashes).agg(
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")
+    )
+    several = broadcast_if_small(materialize(several.where("_first < _last").drop("_last")))
+    marked = hashed.join(several, [*hashes], "left")
+    is_copy = F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False))
+    size = F.octet_length("bytes").cast("long")
+    copies = marked.where(is_copy).select(
+        "doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")
+    )
+    return marked.where(~is_copy).select("doc_id", "bytes"), copies
+
+
 def without_copied_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     """Remove bytes covered by a string of `window` bytes that also starts in a document with a smaller doc_id.
 
@@ -405,6 +424,7 @@ def without_copied_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
+    texts, copies = _first_of_equal(texts, window)
     packs = materialize(texts.mapInPandas(_packed_texts, _PACKS))
     size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _TASK)
@@ -425,4 +445,5 @@ def without_copied_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     kept = packs.join(places, "pack", "left").mapInPandas(
         _cut(window, common, broadcast(shared)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    kept = kept.unionByName(copies)
     return kept.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
