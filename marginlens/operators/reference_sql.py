@@ -790,3 +790,16 @@ figures AS (
 )
 SELECT * FROM figures WHERE sent_basement_opp <> basement_opp OR sent_attic_sales <> attic_sales
 """
+
+
+def _measure_counts(col: str) -> str:
+    in_range = f" AND round_even({_number(col)}, 0) >= -9.223372036854775808e18 AND round_even({_number(col)}, 0) < 9.223372036854775808e18"
+    parsed = f"{_number(col)} IS NOT NULL{in_range if col in MONEY else ''}"
+    return f"""
+SELECT extract_month, '{col}' AS measure, count(*) FILTER ({col} IS NULL) AS nulls, count(*) FILTER (trim({col}) = '') AS blanks,
+       count(*) FILTER ({col} IS NOT NULL AND trim({col}) <> '' AND NOT coalesce({parsed}, false)) AS unparseable,
+       count(*) FILTER (coalesce({parsed}, false)) AS parsed
+FROM current_lines GROUP BY extract_month"""
+
+
+UNPARSEABLE_MEASURE_AUDIT_SQL = f"WITH {CURRENT_CTE}" + "\nUNION ALL".join(map(_measure_counts, MONEY + MARGINS))

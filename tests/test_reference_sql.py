@@ -56,6 +56,7 @@ CASES = {
     "category_transitions": (batch.category_transitions, sql.CATEGORY_TRANSITIONS_SQL),
     "hot_manager_skew_report": (batch.hot_manager_skew_report, sql.HOT_MANAGER_SKEW_REPORT_SQL),
     "approx_top_items": (batch.approx_top_items, sql.TOP_ITEMS_PER_RVP_SQL),
+    "unparseable_measure_audit": (batch.unparseable_measure_audit, sql.UNPARSEABLE_MEASURE_AUDIT_SQL),
     "extract_schema_check": (batch.extract_schema_check, sql.EXTRACT_SCHEMA_CHECK_SQL),
     "key_value_items": (batch.key_value_items, sql.KEY_VALUE_ITEMS_SQL),
     "peer_price_labels": (batch.peer_price_labels, sql.PEER_PRICE_LABELS_SQL),

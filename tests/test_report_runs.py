@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens.operators import workbooks
-from marginlens.plans import reports
+from marginlens.plans import batch, reports
 from conftest import data_dir
 
 
@@ -37,6 +37,23 @@ def test_rerun_replaces_months_and_empty_scope_gives_zeros(spark, small, tmp_pat
     assert spark.read.schema("intended_to string").parquet(f"{out}/manager_outbox").count() == 0
 
 
+def test_rep_run_writes_every_rep_a_message_and_a_workbook(spark, small, tmp_path):
+    out = str(tmp_path)
+    for _ in range(2):
+        counts = {r.extract_month: r for r in reports.rep_report_run(spark, small, out).collect()}
+        box = spark.read.parquet(f"{out}/rep_outbox").groupBy("extract_month").agg(F.count_distinct("intended_to").alias("reps"), F.count("*").alias("messages"))
+        assert {r.extract_month: (r.reps, r.messages, 0) for r in box.collect()} == {m: (r.reps, r.messages, r.failed) for m, r in counts.items() if r.messages}
+    files = [f for _, _, names in os.walk(f"{out}/rep_workbook_files") for f in names if f.endswith(".xlsx")]
+    assert len(files) == sum(r.ready for r in counts.values()) > 0
+
+
+def test_labels_are_learned_well(spark):
+    lines = batch.current(spark, data_dir("sf0.01")).select("line_id", "category")
+    found = batch.category_label_model(spark, data_dir("sf0.01")).where("extract_month >= '2026-11-01'").join(lines, "line_id")
+    right, known = found.where("category in ('Attic', 'Basement', 'Others')").agg(F.count_if(F.expr("predicted_category = category")), F.count("*")).first()
+    assert right >= 0.9 * known > 0
+
+
 def test_a_failing_workbook_stops_no_other(spark):
     # Made-up rows: the first recipient's sheet is not one that the writer knows.
     rows = spark.createDataFrame(
