@@ -5,6 +5,7 @@ representative is compared. MinHash signatures are cut into bands; equal bands
 make representatives candidates of each other. Candidates that hang together are
 compared as a whole, or band by band where that means fewer pairs: texts with
 half of their words in common can form long chains without being near-equal.
+Either way, exactly the pairs with an equal band count.
 They meet in blocks of bounded size, where every pair is verified on its full
 n-gram sets. A block returns counts and one link per document, not its pairs, so
 large groups of copies stay small.
@@ -28,6 +29,8 @@ from marginlens.sources.runtime import ship_package
 
 # Documents of one half of a block.
 BLOCK = 256
+# Stands for all bands where candidates are compared as a whole.
+WHOLE = -1
 _HASHES = 192
 _COLUMNS = 4096
 
@@ -87,7 +90,8 @@ def _verified(similarity: float, width: int):
     """Of one pair of blocks: how many documents each is linked with, and the smallest one it reaches in here."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", ignore_index=True)
+        # A repeated row of a representative is already among its copies.
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
         sets = []
         for low, high in chunks(texts := rows["text"].tolist()):
             sets += _shingle_sets(texts[low:high], width)
@@ -106,14 +110,16 @@ def _verified(similarity: float, width: int):
             has[row[part], column[part] - first] = 1
             shared += has @ has.T
         linked = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-6
+        hashes, band = np.stack(rows["bands"].to_list(), 1), rows["band"].iloc[0]
+        if band == WHOLE:
+            linked &= np.any([h[:, None] == h for h in hashes], 0)
         np.fill_diagonal(linked, True)
         # Two blocks count only the pairs between them; pairs within a block are counted where it meets itself.
         home, copies = rows["home"].to_numpy(), rows["copies"].to_numpy()
         counted = linked if home.min() == home.max() else linked & (home[:, None] != home)
         # Pairs with several equal bands count in the first of them.
-        for band in range(rows["band"].iloc[0]):
-            hashes = rows["bands"].str[band].to_numpy(np.int64)
-            counted = counted & (hashes[:, None] != hashes)
+        for h in hashes[: max(band, 0)]:
+            counted = counted & (h[:, None] != h)
         links = (counted * copies).sum(1) - np.where(counted.diagonal(), copies, 0)
         label = np.arange(len(sets))
         while True:
@@ -137,8 +143,8 @@ def similar_documents(
     smallest doc_id that links lead to, its own included) and n_links (other
     documents it is directly linked with, equal ones included). Case and
     punctuation don't count. Texts shorter than `width` words are compared as
-    one n-gram; texts that are null or without a word link with nothing. Pairs
-    at the threshold are found with the given recall, closer ones more surely.
+    one n-gram; texts that are null or without a word link with nothing. Repeated
+    rows count as documents. Pairs at the threshold are found with the given recall, closer ones more surely.
     """
     ship_package(documents.sparkSession)
     bands, rows = band_shape(similarity, recall)
@@ -159,7 +165,7 @@ def similar_documents(
         F.count("*").alias("n"), (F.sum("pairs") < F.count("*").cast("double") * F.count("*")).alias("by_band")
     )
     members = classes.select("first", "copies", "bands").join(candidates, "first").join(groups, "candidate")
-    whole = members.where("not by_band").withColumns({"band": F.lit(0), "hash": F.lit(0).cast("long"), "bands": F.lit(None).cast("array<long>")})
+    whole = members.where("not by_band").withColumns({"band": F.lit(WHOLE), "hash": F.lit(0).cast("long")})
     split = members.where("by_band").drop("n").join(banded.select("first", "band", "hash", "n"), "first")
     members = whole.unionByName(split).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     home = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
