@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 20_000
 SLOTS = 1 << 20
 # A language contains an n-gram when this share of its documents has it, and no other
-# language has it over four times as often.
+# language surely has it over four times as often.
 _MIN_SHARE, _MIN_OF_MOST = 0.002, 0.25
 _GRAM = 4
 
@@ -84,7 +84,8 @@ def learn_languages(labelled: DataFrame, about: int = TRAINING_DOCUMENTS) -> Lan
     """Learn filters from (doc_id, text, lang); rows without text or lang are left out.
 
     Uses about that many documents of each language at most, chosen by a hash of
-    doc_id, and all documents of rarer languages.
+    doc_id, and all documents of rarer languages. A handful of documents with a
+    wrong label changes almost nothing for the others.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
@@ -113,7 +114,9 @@ def learn_languages(labelled: DataFrame, about: int = TRAINING_DOCUMENTS) -> Lan
     least = F.element_at(F.array(*[F.lit(float(x * _MIN_SHARE)) for x in size]), F.col("lang") + 1) if documents else F.lit(0.0)
     found = counted.where(F.col("n") >= least).toPandas()
     found["share"] = found["n"].to_numpy(float) / size[found["lang"].to_numpy(int)] if len(found) else 0.0
-    found = found[found["share"] >= _MIN_OF_MOST * found.groupby("gram")["share"].transform("max")]
+    # Two standard deviations off the count: the few documents of a rare label, which may be a wrong one, take nothing away.
+    found["surely"] = found["share"] * np.maximum(0, 1 - 2 / np.sqrt(found["n"].to_numpy(float)))
+    found = found[found["share"] >= _MIN_OF_MOST * found.groupby("gram")["surely"].transform("max")]
     table = np.zeros((SLOTS, (len(documents) + 63) // 64), np.uint64)
     for lang, rows_of in found.groupby("lang"):
         for slots in _slots(rows_of["gram"].to_numpy(np.int64).view(np.uint64)):
