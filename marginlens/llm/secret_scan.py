@@ -56,34 +56,68 @@ def _symbols(before: str, token: str, after: str) -> np.ndarray:
     return np.concatenate([around(before), around(token) + 128, around(after)])
 
 
-def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, str, str, int]]:
-    """Invented findings to learn from: text before, token, text after, and 1 for a secret."""
+# Words that names of files, addresses and programs are often made of.
+WORDS = (
+    "account action address admin after app archive array asset author back base blog board book box buffer build button cache call "
+    "camera card cart case category change chapter chart check city class client code color comment common config content control "
+    "copy core count country create customer data date default delete design detail device display doc document download draft edit "
+    "email error event export factory field file filter final find first font form frame game gallery get group guide handler header "
+    "health help history home house image import index info input invoice item job key label language last layout level library line "
+    "link list local login main manager map market max media member menu message method min mobile model module music name network "
+    "news note number object office old open option order output page panel paper part photo plan player post price product profile"
+).split()
+
+
+def labelled_findings(n: int = 12000, seed: int = 5) -> list[tuple[str, str, str, int]]:
+    """Invented findings to learn from: text before, token, text after, and 1 for a secret.
+
+    The others are what long tokens with digits mostly are: identifiers, file
+    names, parts of addresses, versions, dates, ids of products and documents.
+    """
     draw = random.Random(seed)
     text = lambda chars, low, high: "".join(draw.choices(chars, k=draw.randint(low, high)))
-    word = lambda: text(string.ascii_lowercase, 3, 9)
-    base64, upper = string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits
+    letters = lambda: text(string.ascii_lowercase, 3, 9)
+    word = lambda: draw.choice(WORDS) if draw.random() < 0.8 else letters()
+    words = lambda low, high: [word() for _ in range(draw.randint(low, high))]
+    number = lambda: str(draw.randint(0, 10 ** draw.randint(1, 6)))
+    date = lambda sep: sep.join((str(draw.randint(1990, 2035)), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 28):02}"))
+    clock = lambda sep: sep.join(f"{draw.randint(0, 59) % top:02}" for top in (24, 60, 60))
+    version = lambda: ".".join(str(draw.randint(0, 30)) for _ in range(draw.randint(2, 4)))
+    ending = lambda: draw.choice(("jpg", "png", "pdf", "html", "py", "csv", "tar.gz", "zip", "mp4", "js", "txt", "docx"))
+    anycase, upper = string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     secrets = (
-        lambda: text(string.ascii_letters + string.digits, 20, 64),
-        lambda: text(base64, 24, 88) + draw.choice(["", "=", "=="]),
-        lambda: draw.choice(["ghp_", "sk_live_", "xoxb-", "pk-", "key-"]) + text(string.ascii_letters + string.digits, 20, 40),
-        lambda: ".".join(text(base64, 16, 60) for _ in range(3)),
+        lambda: text(anycase, 20, 64),
+        lambda: text(anycase + "+/", 24, 88) + draw.choice(["", "=", "=="]),
+        lambda: draw.choice(["ghp_", "sk_live_", "xoxb-", "pk-", "key-"]) + text(anycase, 20, 40),
+        lambda: ".".join(text(anycase + "_-", 16, 60) for _ in range(3)),
         lambda: text(upper, 20, 40),
+        lambda: text(string.ascii_lowercase + string.digits, 20, 40),
     )
     others = (
-        lambda: "-".join(word() for _ in range(draw.randint(2, 5))) + f"-{draw.randint(1, 2030)}",
-        lambda: "/".join(word() for _ in range(draw.randint(3, 5))) + f"/{draw.randint(1, 99999)}." + draw.choice(["html", "png", "py"]),
-        lambda: f"{word()}.{word()}{draw.randint(1, 99)}.example.com",
-        lambda: f"{draw.randint(1990, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}T{draw.randint(10, 23)}.{draw.randint(10, 59)}",
-        lambda: "_".join(word() for _ in range(draw.randint(2, 4))) + str(draw.randint(0, 9)),
-        lambda: word() + word() + word() + str(draw.randint(0, 999)),
-        lambda: draw.choice("+-=._") * draw.randint(12, 40) + word() + str(draw.randint(0, 99)),
+        lambda: "-".join(words(2, 6)) + "-" + number(),
+        lambda: "/".join(words(2, 5)) + f"/{number()}." + ending(),
+        lambda: "/".join([date("/"), *words(1, 2)]) + "-" + "-".join(words(1, 5)),
+        lambda: f"{word()}.{word()}{draw.randint(1, 99)}.example.com/" + "/".join(words(0, 3)),
+        lambda: date("-") + "T" + clock(draw.choice(".-")) + draw.choice(["", "Z", ".000Z", "+00"]),
+        lambda: "_".join(words(2, 4)) + draw.choice(["", "_"]) + number(),
+        lambda: "_".join(words(2, 4)).upper() + "_" + number(),
+        lambda: word() + "".join(w.capitalize() for w in words(2, 5)) + number(),
+        lambda: "".join(w.capitalize() for w in words(2, 4)) + number() + draw.choice(["", "." + ending()]),
+        lambda: "".join(words(3, 4)) + number(),
+        lambda: draw.choice(["IMG", "DSC", "VID", "Scan", "PXL", "Screenshot"]) + draw.choice("_-") + date("") + draw.choice("_-") + clock("") + "." + ending(),
+        lambda: "-".join(words(1, 3)) + "-" + version() + "." + ending(),
+        lambda: "-".join(words(1, 2)) + "_" + date(draw.choice(["-", "", "_"])) + draw.choice(["", "_final", "_v2"]) + "." + ending(),
+        lambda: ".".join(words(2, 5)) + "." + "".join(w.capitalize() for w in words(1, 3)) + number(),
+        lambda: "-".join(text(upper, 2, 5) for _ in range(2)) + "-" + date("") + "-" + number(),
+        lambda: draw.choice("+-=._") * draw.randint(12, 40) + word() + number(),
     )
     cues = ("key: ", "auth ", "credential=", "bearer ", "export KEY=", "")
     found = []
     for i in range(n):
         label = i % 2
-        before = " ".join(word() for _ in range(4)) + " " + (draw.choice(cues) if label else "")
-        found.append((before[-_AROUND:], draw.choice(secrets if label else others)(), " " + word(), label))
+        # Some others stand after a cue as well, so that the cue alone decides nothing.
+        cue = draw.choice(cues) if label or draw.random() < 0.2 else draw.choice(["", "see ", "https://", "file ", "in "])
+        found.append(((" ".join(words(3, 5)) + " " + cue)[-_AROUND:], draw.choice(secrets if label else others)(), " " + word(), label))
     return found
 
 
