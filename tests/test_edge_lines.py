@@ -129,3 +129,13 @@ def test_current_lines_supersession(spark):
     assert sorted(r.line_id for r in lines.current_lines(df).collect()) == [3, 4, 5]
     dups = lines.exact_duplicate_lines(df).collect()
     assert [(r.line_id, r.copies) for r in dups] == [(1, 2)]
+
+
+def test_only_repeated_lines_are_shuffled_whole(edge):
+    twice = edge.unionByName(edge.where("line_id <= 3")).withColumn("line_id", F.when(F.col("line_id") != 3, F.col("line_id")))
+    found = lines.current_lines(twice)
+    assert sorted((r.line_id or 0, r.item_no) for r in found.collect()) == sorted(
+        (0 if r.line_id == 3 else r.line_id, r.item_no) for r in edge.collect()
+    )
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.index("LeftAnti") < plan.index("Aggregate")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.display import date_text, item_number_text, money_text, percent_text, period_label
 from marginlens.functions.names import first_name
-from marginlens.functions.parsing import measure_status, normalize_margin, normalize_money
+from marginlens.functions.parsing import MEASURE_COLUMNS, measure_status, normalize_margin, normalize_measures, normalize_money
+from marginlens.operators.cleaning import unparseable_measure_audit
 from marginlens.sources.headers import canonical_name, header_role
 
 
@@ -38,6 +39,13 @@ def test_measure_status(spark):
     assert _one(spark, ["1e19"], lambda c: measure_status(c, money=False)) == ["parsed"]
 
 
+def test_measure_texts_are_read_once(spark):
+    texts = spark.createDataFrame([("1",) * 9], ", ".join(f"{m} string" for m in MEASURE_COLUMNS))
+    lines = texts.withColumn("extract_month", F.lit("2026-01").cast("string"))
+    for result in (normalize_measures(texts), unparseable_measure_audit(lines)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == len(MEASURE_COLUMNS)
+
+
 def test_display_formats(spark):
     assert _one(spark, [-1234567, 0, None], money_text, "v long") == ["-1,234,567", "0", None]
     assert _one(spark, [0.123, 0.501, 0.0, 0.45, -0.0], percent_text, "v double") == [
