@@ -66,6 +66,11 @@ def _write_part(rows: DataFrame, table: str, batch_id: int, by: list[str]) -> No
     rows.write.partitionBy(*by).parquet(f"{table}/batch={batch_id}/part={uuid.uuid4().hex}")
 
 
+def _unseen(rows: DataFrame, identity: str, known: DataFrame) -> DataFrame:
+    """rows whose identity is not among `known` (_id), which grows with the history and so is never sent through the driver."""
+    return rows.join(known.hint("merge"), F.col(identity).eqNullSafe(F.col("_id")), "left_anti")
+
+
 def _counted_once(
     stream: DataFrame, identity: str, month: str, count: Callable[[DataFrame], DataFrame], work_dir: str
 ) -> DataFrame:
@@ -89,7 +94,7 @@ def _counted_once(
             known = session.read.schema(f"_id {types[identity]}, _month {types[month]}").option("basePath", seen).parquet(*earlier)
             is_among = F.col("_month").isin([m for m in months if m is not None])
             known = known.where(is_among | F.col("_month").isNull() if None in months else is_among)
-            new = new.join(known, F.col(identity).eqNullSafe(F.col("_id")), "left_anti")
+            new = _unseen(new, identity, known)
         new = new.persist()
         if batch_id not in count_parts:
             _write_part(count(new), counts, batch_id, [])
