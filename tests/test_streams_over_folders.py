@@ -49,3 +49,10 @@ def test_streams_keep_old_rows_that_come_late(spark, tmp_path):
     # A second call finds nothing new and returns the same.
     again = jobs.streaming_cleaning_audit(spark, str(tmp_path), "margin_lines.parquet", f"{tmp_path}/audit")
     assert sort(again) == sort(audit)
+
+
+def test_known_rows_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "line_id long")
+    found = jobs._unseen(rows, "line_id", spark.createDataFrame([(2,), (None,)], "_id long"))
+    assert [r.line_id for r in found.collect()] == [1]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
