@@ -72,3 +72,11 @@ def test_items_of_few_words_drop_nothing(spark, folder, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/more/benchmark.parquet")
     assert corpus_pipeline.without_benchmark(spark, docs, f"{tmp_path}/few").count() == docs.count()
     assert corpus_pipeline.without_benchmark(spark, docs, f"{tmp_path}/more").count() == docs.count() - 1
+
+
+def test_a_passage_of_many_items_drops_its_documents(spark, folder, tmp_path):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    passage = " ".join(docs.where("doc_id = 1").first().text.split()[5:21])
+    items = [(i, " ".join([passage, *(f"own{i}x{j}" for j in range(9))])) for i in range(25)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).count() == docs.count() - 1
