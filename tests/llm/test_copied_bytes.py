@@ -80,3 +80,23 @@ def test_suffix_arrays_and_common_prefixes():
             if k:
                 a, b = symbols[want[k - 1] :], symbols[want[k] :]
                 assert length == next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def test_a_long_text_is_sorted_beside_many_short_ones():
+    draw = random.Random(2)
+    texts = [draw.choices(range(3), k=k) for k in (900, 5, *[8] * 300)]
+    symbols = [4 * i + s for i, text in enumerate(texts) for s in (*(c + 1 for c in text), 0)]
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    want = [i for a, b in zip([0, *ends], ends, strict=False) for i in sorted(range(a, b), key=lambda i: symbols[i:b])]
+    assert suffix_arrays(np.array(symbols), np.array([len(t) + 1 for t in texts])).tolist() == want
+
+
+def test_only_pieces_with_a_common_string_are_sorted_together():
+    seed = bytes(range(100, 120))
+    least = copied_bytes._seeds(copied_bytes._byte_hashes()[np.frombuffer(seed, np.uint8)])[0]
+    draw = random.Random(3)
+    left, right = (bytes(draw.choices(range(97), k=30)) for _ in range(2))
+    other = lambda: bytes(draw.choices(range(97), k=30))
+    # The third has 15 bytes on each side of the seed in common with the first, the others only the seed.
+    pieces = [left + seed + right, other() + seed + other(), other()[:15] + left[15:] + seed + right[:15] + other()[:15], other() + seed + other()]
+    assert copied_bytes._related(pieces, np.repeat(least, len(pieces)), 50).tolist() == [0, 1, 0, 3]
