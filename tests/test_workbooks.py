@@ -86,3 +86,12 @@ def test_positions_do_not_depend_on_partitioning(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         expected.update({(g, r[1]): i + 1 for i, r in enumerate(members)})
     assert a == expected
+
+
+def test_references_are_worked_out_once_for_each_column(monkeypatch):
+    letters, asked = xlsx.column_letters, []
+    monkeypatch.setattr(xlsx, "column_letters", lambda n: asked.append(n) or letters(n))
+    content = xlsx.write_simple_workbook([["a", None, "b & <c>\x01"]] * 100)
+    assert len(asked) <= 6
+    cells = list(xlsx.read_workbook_cells(content))
+    assert cells[-2:] == [("Sheet1", 100, 1, "a"), ("Sheet1", 100, 3, "b & <c>")]
