@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from marginlens.operators import workbooks
 from marginlens.operators.ordering import with_positions
 from marginlens.plans import batch, reports
 from marginlens.sources import extracts, headers, xlsx
@@ -95,3 +97,9 @@ def test_references_are_worked_out_once_for_each_column(monkeypatch):
     assert len(asked) <= 6
     cells = list(xlsx.read_workbook_cells(content))
     assert cells[-2:] == [("Sheet1", 100, 1, "a"), ("Sheet1", 100, 3, "b & <c>")]
+
+
+def test_lists_of_strings_are_read_as_one_array():
+    rows = [["a", None], [], ["b"], ["", "c"]]
+    assert workbooks._texts(pa.array(rows).slice(1, 3)) == rows[1:]
+    assert workbooks._texts(pa.array([["a"], None])) == [["a"], None]
