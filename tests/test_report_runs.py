@@ -84,3 +84,10 @@ print("rows", batch.extract_workbook_scan(spark, {small!r}).count())
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     assert "rows " in done.stdout and "rows 0" not in done.stdout, done.stderr[-2000:]
+
+
+@pytest.mark.parametrize("run", [reports.manager_report_run])
+def test_months_come_from_lines_counted_once(spark, small, tmp_path, monkeypatch, run):
+    publish, rows = reports._Run.publish, []
+    monkeypatch.setattr(reports._Run, "publish", lambda self, lines: rows.append(lines.count()) or publish(self, lines))
+    assert run(spark, small, str(tmp_path)).count() == rows[0]
