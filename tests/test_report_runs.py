@@ -86,7 +86,7 @@ print("rows", batch.extract_workbook_scan(spark, {small!r}).count())
     assert "rows " in done.stdout and "rows 0" not in done.stdout, done.stderr[-2000:]
 
 
-@pytest.mark.parametrize("run", [reports.manager_report_run])
+@pytest.mark.parametrize("run", [reports.manager_report_run, reports.rep_report_run])
 def test_months_come_from_lines_counted_once(spark, small, tmp_path, monkeypatch, run):
     publish, rows = reports._Run.publish, []
     monkeypatch.setattr(reports._Run, "publish", lambda self, lines: rows.append(lines.count()) or publish(self, lines))
